@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbeat import tables
-from reelbeat.operators import catalogue, ratings, recommend, sketches, tags
+from reelbeat.operators import catalogue, ratings, recommend, sessions, sketches, tags
 
 
 def extract_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +161,7 @@ def favourites_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(
         tables.favourites(spark, data_dir), tables.movies(spark, data_dir), tables.ratings(spark, data_dir)
     )
+
+
+def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.rating_sessions(tables.ratings(spark, data_dir))
