@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbeat.functions import distinct_genres, genre_list, numeric_id, strip_title, title_year
+from reelbeat.functions.sql_text import TITLE_YEAR
 
 # Largest genre vocabulary a dense genre matrix accepts (as for Spark's pivot).
 MAX_GENRES = 10_000
@@ -171,3 +172,45 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
         .where(F.col("films") >= 2)
         .select("title", "films", F.transform("_ids", lambda s: s["id"]).alias("movie_ids"))
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+
+EXTRACT_TITLE_YEAR_SQL = f"SELECT movieId, title, genres, {TITLE_YEAR} AS year FROM movies"
+
+STRIP_TITLE_YEAR_SQL = """
+SELECT movieId, trim(split_part(title, '(', 1), ' ') AS title, genres FROM movies
+"""
+
+EXPLODE_GENRES_SQL = """
+SELECT movieId, title, unnest(string_split(genres, '|')) AS genres FROM movies WHERE genres IS NOT NULL
+"""
+
+COUNT_FILMS_SQL = """
+SELECT count(*) AS count_movies FROM (
+  SELECT movieId FROM movies UNION SELECT movieId FROM ratings UNION SELECT movieId FROM tags)
+"""
+
+FILMS_PER_YEAR_SQL = f"""
+SELECT {TITLE_YEAR} AS year, count(*) AS count FROM movies GROUP BY 1 ORDER BY 1 DESC NULLS LAST
+"""
+
+DISTINCT_FILMS_PER_YEAR_SQL = f"""
+WITH ids AS (SELECT movieId FROM movies UNION SELECT movieId FROM ratings UNION SELECT movieId FROM tags)
+SELECT coalesce({TITLE_YEAR.replace('title', 'm.title')}, '') AS year, count(*) AS count
+FROM ids LEFT JOIN movies m ON ids.movieId = m.movieId GROUP BY 1 ORDER BY 1 DESC
+"""
+
+GENRE_COOCCURRENCE_SQL = """
+WITH g AS (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS films
+FROM g a JOIN g b ON a.movieId = b.movieId AND a.genre < b.genre
+GROUP BY 1, 2
+"""
+
+GENRE_MATRIX_SQL = """
+WITH g AS (SELECT DISTINCT unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL),
+     f AS (SELECT movieId, string_split(genres, '|') AS listed FROM movies WHERE genres IS NOT NULL)
+SELECT movieId, genre, CAST(len(list_filter(listed, lambda x: x = genre)) AS BIGINT) AS count
+FROM f, g
+"""

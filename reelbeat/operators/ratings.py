@@ -21,6 +21,7 @@ from reelbeat.functions import (
     rating_value,
     utc_date,
 )
+from reelbeat.functions.sql_text import NUMERIC_MOVIE_ID, RATING_VALUE
 
 # Films whose mean rating is strictly above this value count as the best.
 BEST_FILM_THRESHOLD = 4.5
@@ -427,3 +428,84 @@ def rating_baseline(ratings: DataFrame, film_damping: float = 25.0, user_damping
         )
         .select("userId", "movieId", "prediction", (F.col("_mean") - F.col("prediction")).alias("residual"))
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+
+RATINGS_PER_USER_SQL = """
+SELECT userId, count(rating) AS count_movies
+FROM ratings GROUP BY userId
+ORDER BY count_movies DESC, userId ASC NULLS FIRST
+"""
+
+BEST_FILMS_SQL = f"""
+SELECT movieId, avg({RATING_VALUE}) AS avg_rating, count(rating) AS count_movies
+FROM ratings GROUP BY movieId
+HAVING avg({RATING_VALUE}) > 4.5
+ORDER BY {NUMERIC_MOVIE_ID} DESC NULLS LAST, movieId DESC NULLS LAST
+"""
+
+BEST_FILMS_DEDUP_SQL = f"""
+WITH t AS (SELECT DISTINCT movieId, userId, {RATING_VALUE} AS v FROM ratings WHERE {RATING_VALUE} IS NOT NULL)
+SELECT movieId, avg(v) AS avg_rating, count(*) AS count_movies
+FROM t GROUP BY movieId HAVING avg(v) > 4.5
+ORDER BY {NUMERIC_MOVIE_ID} DESC NULLS LAST, movieId DESC NULLS LAST
+"""
+
+FILM_RATING_SUMMARY_SQL = f"""
+WITH s AS (SELECT movieId, avg({RATING_VALUE}) AS m, count(rating) AS c FROM ratings GROUP BY movieId)
+SELECT coalesce(s.movieId, mv.movieId) AS movieId, coalesce(s.m, 0.0) AS avg_rating,
+       s.c AS count_users, mv.title, mv.genres
+FROM s FULL OUTER JOIN movies mv ON s.movieId = mv.movieId
+ORDER BY avg_rating DESC, count_users DESC NULLS FIRST, movieId ASC NULLS FIRST
+"""
+
+BEST_FILMS_BY_GENRE_SQL = f"""
+WITH j AS (SELECT r.movieId, {RATING_VALUE} AS v, r.rating, unnest(string_split(m.genres, '|')) AS genres
+           FROM ratings r JOIN movies m ON r.movieId = m.movieId WHERE m.genres IS NOT NULL)
+SELECT movieId, genres, avg(v) AS avg_rating, count(rating) AS count_movies
+FROM j GROUP BY movieId, genres HAVING avg(v) > 4.5
+ORDER BY {NUMERIC_MOVIE_ID} DESC NULLS LAST, movieId DESC NULLS LAST
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS users
+FROM ratings r WHERE movieId IS NULL OR movieId NOT IN (SELECT movieId FROM movies)
+GROUP BY movieId
+"""
+
+UNRATED_FILMS_SQL = f"""
+SELECT movieId, title, genres FROM movies
+WHERE movieId NOT IN (SELECT movieId FROM ratings WHERE {RATING_VALUE} IS NOT NULL AND movieId IS NOT NULL)
+"""
+
+RATING_VALUE_HISTOGRAM_SQL = f"""
+SELECT {RATING_VALUE} AS rating, count(*) AS rows FROM ratings
+GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+TAGS_WITHOUT_RATING_SQL = """
+SELECT t.userId, t.movieId, count(*) AS tags FROM tags t
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.userId = t.userId AND r.movieId = t.movieId)
+GROUP BY t.userId, t.movieId
+"""
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH g AS (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL),
+     r AS (SELECT userId, movieId, {RATING_VALUE} AS v FROM ratings)
+SELECT genre, count(*) AS ratings, count(DISTINCT r.userId) AS users,
+       count(DISTINCT r.movieId) AS films, avg(v) AS avg_rating
+FROM r JOIN g ON r.movieId = g.movieId WHERE v IS NOT NULL GROUP BY genre
+"""
+
+TOP_FILMS_PER_GENRE_SQL = f"""
+WITH s AS (SELECT movieId, count(*) AS ratings, avg(v) AS avg_rating
+           FROM (SELECT movieId, {RATING_VALUE} AS v FROM ratings) WHERE v IS NOT NULL
+           GROUP BY movieId HAVING count(*) >= 50),
+     g AS (SELECT DISTINCT movieId, title, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL),
+     k AS (SELECT genre, s.movieId, title, avg_rating, ratings,
+                  row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, ratings DESC,
+                                     TRY_CAST(s.movieId AS DECIMAL(38,0)), s.movieId) AS rank
+           FROM s JOIN g ON s.movieId = g.movieId)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movieId, title, avg_rating, ratings FROM k WHERE rank <= 10
+"""

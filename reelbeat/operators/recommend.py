@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbeat.functions import distinct_genres, genre_list, in_star_range, numeric_id, rating_value
+from reelbeat.functions.sql_text import RATING_VALUE
 from reelbeat.operators.catalogue import genre_counts
 
 
@@ -173,3 +174,37 @@ def user_taste_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def film_order_key(movie_id: str = "movieId"):
     """Ordering key of film ids: numeric value, then text."""
     return [numeric_id(movie_id).asc(), F.col(movie_id).asc()]
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+
+RESOLVE_FAVOURITES_SQL = """
+SELECT f.title, f.rating, m.movieId FROM favourites f JOIN movies m ON f.title = m.title
+"""
+
+TASTE_PROFILE_SQL = """
+WITH fav AS (SELECT f.rating, m.genres FROM favourites f JOIN movies m ON f.title = m.title
+             WHERE m.genres IS NOT NULL),
+     w AS (SELECT genre, sum(rating) AS weight FROM (SELECT rating, unnest(string_split(genres, '|')) AS genre FROM fav)
+           GROUP BY genre),
+     g AS (SELECT DISTINCT unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL)
+SELECT g.genre, coalesce(w.weight, 0.0) AS weight, (SELECT CAST(sum(rating) AS DOUBLE) FROM fav) AS total
+FROM g LEFT JOIN w ON g.genre = w.genre
+"""
+
+FAVOURITES_RECOMMENDATION_SQL = f"""
+WITH fav AS (SELECT f.rating, m.genres FROM favourites f JOIN movies m ON f.title = m.title
+             WHERE m.genres IS NOT NULL),
+     w AS (SELECT genre, sum(rating) AS weight FROM (SELECT rating, unnest(string_split(genres, '|')) AS genre FROM fav)
+           GROUP BY genre),
+     tot AS (SELECT sum(rating) AS total FROM fav),
+     fg AS (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL),
+     sc AS (SELECT fg.movieId, sum(coalesce(w.weight, 0.0)) AS raw FROM fg LEFT JOIN w ON fg.genre = w.genre GROUP BY fg.movieId),
+     rec AS (SELECT m.movieId, m.title, m.genres,
+                    CASE WHEN tot.total <> 0 THEN sc.raw / tot.total END AS recommendation
+             FROM movies m JOIN sc ON m.movieId = sc.movieId, tot),
+     mean AS (SELECT movieId, avg({RATING_VALUE}) AS m FROM ratings GROUP BY movieId)
+SELECT rec.recommendation, rec.title, rec.genres, coalesce(mean.m, 0.0) AS avg_rating
+FROM rec FULL OUTER JOIN mean ON rec.movieId = mean.movieId
+ORDER BY recommendation DESC NULLS FIRST, avg_rating DESC, coalesce(rec.movieId, mean.movieId) ASC NULLS FIRST
+"""

@@ -317,3 +317,59 @@ def feature_correlation_by_decade(tracks: DataFrame) -> DataFrame:
             _pair_corr("danceability", "valence").alias("danceability_valence"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+
+TRACKS_PER_YEAR_SQL = "SELECT year, count(*) AS count FROM tracks GROUP BY year"
+
+HIGH_VALENCE_TRACKS_SQL = """
+SELECT *, true AS i_need_it FROM tracks WHERE valence > 0.85 ORDER BY year ASC NULLS FIRST
+"""
+
+YEARLY_ENERGY_STATS_SQL = """
+SELECT year, min(energy) AS min_energy, max(energy) AS max_energy,
+       stddev_samp(energy) AS stddev_energy, avg(energy) AS avg_energy
+FROM tracks GROUP BY year ORDER BY year ASC NULLS FIRST
+"""
+
+TOP_ARTISTS_BY_POPULARITY_SQL = """
+SELECT artists, avg(popularity) AS avg_popularity FROM tracks GROUP BY artists
+ORDER BY avg_popularity DESC NULLS FIRST, artists ASC NULLS FIRST LIMIT 20
+"""
+
+EXPLICIT_SHARE_PER_YEAR_SQL = """
+WITH t AS (SELECT DISTINCT year, id, explicit FROM tracks)
+SELECT year, count(*) AS tracks, count(*) FILTER (WHERE explicit = 1) AS explicit_tracks,
+       count(*) FILTER (WHERE explicit = 1) / count(*) AS share
+FROM t GROUP BY year
+"""
+
+RELEASE_DATE_YEAR_MISMATCH_SQL = """
+SELECT DISTINCT id, release_date, year FROM tracks
+WHERE release_date IS NOT NULL AND substr(release_date, 1, 4) IS DISTINCT FROM year
+"""
+
+TOP_TRACKS_PER_YEAR_SQL = """
+WITH t AS (SELECT CAST(year AS INTEGER) AS y, popularity, name, artists, id FROM tracks
+           WHERE regexp_matches(year, '^[+-]?[0-9]+$')),
+     r AS (SELECT *, row_number() OVER (PARTITION BY y ORDER BY popularity DESC NULLS LAST, id ASC NULLS LAST) AS pos FROM t)
+SELECT y AS year, popularity, name, artists FROM r WHERE pos <= 10 ORDER BY y, pos
+"""
+
+MOST_POPULAR_TRACK_PER_YEAR_SQL = TOP_TRACKS_PER_YEAR_SQL.replace("pos <= 10", "pos <= 1")
+
+FLAG_TOP_DANCEABLE_SQL = """
+SELECT *, CAST(rank() OVER (PARTITION BY artists ORDER BY danceability DESC NULLS FIRST) AS INTEGER) AS rank,
+       rank() OVER (PARTITION BY artists ORDER BY danceability DESC NULLS FIRST) <= 5 AS to_dance
+FROM tracks
+"""
+
+DECADE_FEATURE_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT id, year, danceability, energy, valence, acousticness, tempo FROM tracks
+           WHERE regexp_matches(year, '^[+-]?[0-9]+$'))
+SELECT CAST(floor(CAST(year AS INTEGER) / 10) * 10 AS INTEGER) AS decade, count(*) AS tracks,
+       avg(danceability) AS danceability, avg(energy) AS energy, avg(valence) AS valence,
+       avg(acousticness) AS acousticness, avg(tempo) AS tempo
+FROM t GROUP BY 1
+"""
