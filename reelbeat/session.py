@@ -29,7 +29,7 @@ def build_session(master: str | None = None, app_name: str = "reelbeat", **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}
+    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
