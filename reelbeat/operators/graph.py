@@ -1,10 +1,11 @@
 """Connected components of large graphs with DataFrame joins, and the artist collaboration graph.
 
-Components are found by minimum-label propagation with pointer jumping: every node takes the
-smallest label among itself and its neighbours, then the label of its label. Each round is a
-join and an aggregate (combined map-side); labels are checkpointed to the shared checkpoint
-folder every round, so lineage stays short and a lost executor only repeats one round. The
-number of rounds grows with the logarithm of the graph diameter in practice.
+Components are found by alternating two steps that rewire edges towards smaller nodes. The large
+step links every larger neighbour of a node to the smallest node around it, the small step links
+the node itself and its smaller neighbours there. Both keep the components, and the edges end up as
+one star per component after a number of rounds that grows with the logarithm of its size, also for
+long chains. Edges are checkpointed to the shared checkpoint folder every round, so lineage stays
+short and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
@@ -15,56 +16,45 @@ from pyspark.sql import functions as F
 from reelbeat.functions import artist_names
 from reelbeat.session import checkpoint_root
 
-MAX_ROUNDS = 64
 
+def _rewire(links: DataFrame) -> DataFrame:
+    """Edges ``node, low`` from the neighbours in ``links`` (``node, other``) to the smallest one around."""
+    lowest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+    return links.join(lowest, "node")
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One large and one small step over edges ``node, other`` with ``node > other``."""
+    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    large = _rewire(both).where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
+    small = _rewire(large)
+    down = small.select(F.explode(F.array("node", "other")).alias("node"), F.col("low").alias("other"))
+    return down.where(F.col("node") != F.col("other")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` where ``component`` is the smallest node of the node's component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` (direction is ignored). Nodes
-    compare by their natural order (code-point order for strings).
+    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` (direction, loops and repeats do not
+    matter). Nodes compare by their natural order (code-point order for strings).
     """
     checkpoint_root(nodes.sparkSession)
-    links = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
+    ends = F.col("src") != F.col("dst")
+    stars = edges.where(ends).select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")).distinct().checkpoint()
+    print_of = [F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))]
+    before = stars.agg(*print_of).first()
+    while before[0]:
+        stars = _round(stars).checkpoint()
+        after = stars.agg(*print_of).first()
+        if after == before:
+            break
+        before = after
+    return (
+        nodes.select("node")
         .distinct()
-        .checkpoint()
+        .join(stars, "node", "left")
+        .select("node", F.coalesce("other", "node").alias("component"))
     )
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = (
-            links.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nlabel")), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("nlabel").alias("nlabel"))
-        )
-        step = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the label.
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
 
 
 def artist_collaboration_components(tracks: DataFrame) -> DataFrame:
@@ -79,7 +69,7 @@ def artist_collaboration_components(tracks: DataFrame) -> DataFrame:
     ).distinct()
     nodes = credits.select(F.explode("names").alias("node"))
     edges = credits.where(F.size("names") > 1).select(
-        F.col("names")[0].alias("src"), F.explode(F.slice("names", 2, 1_000_000)).alias("dst")
+        F.col("names")[0].alias("src"), F.explode(F.slice("names", F.lit(2), F.size("names"))).alias("dst")
     )
     comps = connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
