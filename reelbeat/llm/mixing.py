@@ -17,7 +17,7 @@ from reelbeat.tables import load
 # Characters that separate words: the space and the control characters from tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Documents of one source that are summed in order by one task.
-QUEUE_PART = 20_000
+QUEUE_PART = 2_000
 
 
 def word_count(text: str | Column) -> Column:
