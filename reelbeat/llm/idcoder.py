@@ -154,7 +154,7 @@ def decode_ids(block: bytes) -> np.ndarray:
         if len(missed):
             unit = interval.width[missed] // np.uint64(model.id_ends[-1])
             value = ((code[missed] - interval.low[missed]) // unit).astype(np.int64)
-            found = np.searchsorted(model.id_ends, value, side="right")
+            found = np.minimum(np.searchsorted(model.id_ends, value, side="right"), alphabet - 1)
             part = model.counts[found]
             full = missed[interval.narrow(missed, model.id_ends[found] - part, part, unit)]
             code[full] = (code[full] << WORD) | take(full)

@@ -27,6 +27,7 @@ from reelbeat.llm.common import (
     labelled_sample,
     map_texts,
     squash,
+    stored,
     window_hashes,
     word_hashes,
 )
@@ -146,11 +147,12 @@ def first_of_copies(sample: DataFrame) -> DataFrame:
     Without this, the words of one much-copied toxic text would all look toxic.
     """
 
-    def smallest(texts: list[str]) -> dict[str, object]:
-        hashes = [window_hashes(word_hashes(t), 3) for t in texts]
-        return {"sketch": [int(h.min() >> np.uint64(1)) if len(h) else 0 for h in hashes]}
+    @F.pandas_udf("long")
+    def smallest(texts: pd.Series) -> pd.Series:
+        hashes = [window_hashes(word_hashes(t or ""), 3) for t in texts]
+        return pd.Series([int(h.min() >> np.uint64(1)) if len(h) else 0 for h in hashes])
 
-    return map_texts(sample, "doc_id long, label int, text string, sketch long", smallest, ["doc_id", "label", "text"]).dropDuplicates(["label", "sketch"])
+    return sample.withColumn("sketch", smallest("text")).dropDuplicates(["label", "sketch"]).drop("sketch")
 
 
 def term_counts(sample: DataFrame) -> DataFrame:
@@ -184,12 +186,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 8_000
 
     At most ``most_terms`` terms come to the driver: those most over-represented in toxic documents.
     """
-    sample = labelled_sample(documents, labels, "toxic", per_class)
-    sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sample = stored(labelled_sample(documents, labels, "toxic", per_class), "toxicity_sample")
+    distinct = first_of_copies(sample)
+    sizes = {r["label"]: r["n"] for r in distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     share = toxic / max(1, toxic + clean)
     surplus = (F.col("toxic") - share * (F.col("toxic") + F.col("clean"))) / F.sqrt(F.col("toxic") + F.col("clean"))
-    counts = term_counts(sample).where("toxic >= 3").orderBy(surplus.desc(), "term").limit(most_terms).toPandas()
+    counts = term_counts(distinct).where("toxic >= 3").orderBy(surplus.desc(), "term").limit(most_terms).toPandas()
     model = ToxicityModel(vocabulary(counts, toxic, clean))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
