@@ -16,19 +16,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: an enclosed field with doubled inner quotes, or a bare field without quotes.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive repetition keeps fields of any length off the regular-expression stack.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # A whole line that is a well-formed record.
-RECORD_PATTERN = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
-# Each field with its leading separator; group 1 is the raw field text.
-FIELD_PATTERN = rf"(?:^|,)({FIELD})"
+RECORD_PATTERN = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"
+# Each field with the separator before it (one is put before the line); group 1 is the raw field.
+FIELD_PATTERN = rf",({FIELD})"
 # Integer and decimal shapes accepted in numeric fields (decimals may use scientific notation).
-INTEGER_PATTERN = r"^[+-]?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_PATTERN = r"^-?\d+\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def record_text(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_record(text: Column) -> Column:
@@ -38,7 +39,7 @@ def is_record(text: Column) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """The raw (still quoted) fields of a well-formed record, NULL for a malformed line."""
-    return F.when(is_record(text), F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1))
+    return F.when(is_record(text), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1))
 
 
 def unquote(field: Column) -> Column:

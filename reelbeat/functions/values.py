@@ -16,6 +16,8 @@ TITLE_YEAR_PATTERN = r"\((\d{4})\) *$"
 # Wall-clock timestamps as the rating and tag tables write them.
 CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 EPOCH_PATTERN = r"^\d+$"
+# The last whole second that a timestamp can hold.
+LAST_SECOND = 9_223_372_036_854
 # Characters removed from an artists list literal before taking its key or initial.
 ARTIST_NOISE = "\"'[]{}"
 # A quoted artist name inside the artists list literal: a single- or a double-quoted run.
@@ -61,10 +63,11 @@ def event_time(c: Column | str = "timestamp") -> Column:
     """
     text = _col(c)
     clock = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    epoch = F.timestamp_seconds(text.try_cast("long"))
+    seconds = text.try_cast("long")
+    epoch = F.timestamp_seconds(F.when(seconds <= LAST_SECOND, seconds))
     return (
         F.when(text.rlike(CLOCK_PATTERN), clock)
-        .when(text.rlike(EPOCH_PATTERN) & (F.length(text) <= 12), epoch)
+        .when(text.rlike(EPOCH_PATTERN), epoch)
     )
 
 

@@ -1,8 +1,6 @@
 """Film catalogue operators: title and genre rules, per-year counts, genre matrix and pairs.
 
-All take and return DataFrames and work with ``DataFrame.transform``. None collects rows,
-except :func:`genre_vocabulary`, which fetches the bounded list of distinct genres the way
-Spark's own pivot does, and checks its size.
+All take and return DataFrames and work with ``DataFrame.transform``. None collects rows.
 """
 
 from __future__ import annotations
@@ -13,9 +11,6 @@ from pyspark.sql import functions as F
 from reelbeat.functions import distinct_genres, genre_list, numeric_id, strip_title, title_year
 from reelbeat.functions.sql_text import TITLE_YEAR
 
-# Largest genre vocabulary a dense genre matrix accepts (as for Spark's pivot).
-MAX_GENRES = 10_000
-
 
 def extract_year(movies: DataFrame) -> DataFrame:
     """Append ``year``: the four digits of a final ``(dddd)`` in the title ('' without one)."""
@@ -37,19 +32,6 @@ def explode_genres(movies: DataFrame) -> DataFrame:
     return movies.withColumn("genres", F.explode(genre_list("genres")))
 
 
-def genre_vocabulary(movies: DataFrame, max_genres: int = MAX_GENRES) -> list[str]:
-    """The sorted distinct genres of the catalogue, checked to stay under ``max_genres``."""
-    rows = (
-        movies.select(F.explode(genre_list("genres")).alias("genre"))
-        .distinct()
-        .limit(max_genres + 1)
-        .collect()
-    )
-    if len(rows) > max_genres:
-        raise ValueError(f"more than {max_genres} distinct genres; pass them explicitly")
-    return sorted(r["genre"] for r in rows)
-
-
 def genre_matrix(movies: DataFrame, genres: list[str] | None = None) -> DataFrame:
     """The film-by-genre count matrix in long form: ``movieId, genre, count``.
 
@@ -57,12 +39,16 @@ def genre_matrix(movies: DataFrame, genres: list[str] | None = None) -> DataFram
     often the genre is listed for the film (0 when absent, 2 when listed twice). The
     vocabulary is found from the catalogue unless given.
     """
-    vocab = sorted(set(genres)) if genres is not None else genre_vocabulary(movies)
     listed = genre_list("genres")
+    if genres is None:
+        found = movies.select(F.explode(listed).alias("genre")).agg(F.array_sort(F.collect_set("genre")))
+        vocabulary = found.scalar()
+    else:
+        vocabulary = F.array(*[F.lit(g) for g in sorted(set(genres))])
     return (
         movies.where(F.col("genres").isNotNull())
         .select("movieId", listed.alias("_listed"))
-        .select("movieId", "_listed", F.explode(F.array(*[F.lit(g) for g in vocab])).alias("genre"))
+        .select("movieId", "_listed", F.explode(vocabulary).alias("genre"))
         .select(
             "movieId",
             "genre",
@@ -73,12 +59,11 @@ def genre_matrix(movies: DataFrame, genres: list[str] | None = None) -> DataFram
 
 def genre_matrix_wide(movies: DataFrame, genres: list[str] | None = None) -> DataFrame:
     """The same matrix with one count column per genre, in sorted order, zero-filled."""
-    vocab = sorted(set(genres)) if genres is not None else genre_vocabulary(movies)
     return (
         movies.where(F.col("genres").isNotNull())
         .select("movieId", F.explode(genre_list("genres")).alias("genre"))
         .groupBy("movieId")
-        .pivot("genre", vocab)
+        .pivot("genre", sorted(set(genres)) if genres is not None else None)
         .count()
         .fillna(0)
     )

@@ -22,6 +22,7 @@ from reelbeat.functions import (
     utc_date,
 )
 from reelbeat.functions.sql_text import NUMERIC_MOVIE_ID, RATING_VALUE
+from reelbeat.session import checkpoint_root
 
 # Films whose mean rating is strictly above this value count as the best.
 BEST_FILM_THRESHOLD = 4.5
@@ -326,6 +327,7 @@ def split_ratings(ratings: DataFrame, quarantine_path: str, clean_path: str) ->
     The checks are computed once and the checked rows are checkpointed, so both writes read
     the same rows even if an executor is lost in between.
     """
+    checkpoint_root(ratings.sparkSession)
     checked = rating_checks(ratings).checkpoint()
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     (

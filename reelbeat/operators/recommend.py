@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbeat.functions import distinct_genres, genre_list, in_star_range, numeric_id, rating_value
+from reelbeat.functions import distinct_genres, genre_list, in_star_range, rating_value
 from reelbeat.functions.sql_text import RATING_VALUE
 from reelbeat.operators.catalogue import genre_counts
 
@@ -25,12 +25,11 @@ from reelbeat.operators.catalogue import genre_counts
 def resolve_favourites(favourites: DataFrame, movies: DataFrame) -> DataFrame:
     """Film ids of favourite titles by exact title: ``title, rating, movieId``.
 
-    Unknown titles drop and a title held by several films gives one row each. The favourites
-    list is a user's own short list, so it is broadcast.
+    Unknown titles drop and a title held by several films gives one row each.
     """
     return (
         movies.select("title", "movieId")
-        .join(F.broadcast(favourites.select("title", "rating")), "title")
+        .join(favourites.select("title", "rating"), "title")
         .select("title", "rating", "movieId")
     )
 
@@ -171,11 +170,6 @@ def user_taste_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def film_order_key(movie_id: str = "movieId"):
-    """Ordering key of film ids: numeric value, then text."""
-    return [numeric_id(movie_id).asc(), F.col(movie_id).asc()]
-
-
 # Reference SQL (DuckDB) over the tables registered as views under their own names.
 
 RESOLVE_FAVOURITES_SQL = """

@@ -42,9 +42,10 @@ def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         "is_start",
         F.coalesce(F.col("secs") - F.coalesce("prev", "prev_day_last") > gap, F.lit(True)),
     )
+    # Rows of one second share their frame, in whatever order they come.
     # Session start of a row: the latest start at or before it, within the day when there is
     # one, else the last start of an earlier day (carried by a per-user window over days).
-    running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     starts = starts.withColumn("day_start", F.max(F.when(F.col("is_start"), F.col("secs"))).over(running))
     day_starts = starts.groupBy("userId", "day").agg(F.max(F.when(F.col("is_start"), F.col("secs"))).alias("last_start"))
     carried = day_starts.withColumn(

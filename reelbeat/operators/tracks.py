@@ -83,8 +83,12 @@ def yearly_energy_stats(tracks: DataFrame, feature: str = "energy") -> DataFrame
     )
 
 
-def _guarded_corr(x: str, y: str, defined) -> F.Column:
-    return F.when(defined, F.corr(x, y))
+def _pair_corr(x: str, y: str):
+    """Pearson correlation over rows that have both values; NULL when either is constant there."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
+    varies = (F.min(xv) < F.max(xv)) & (F.min(yv) < F.max(yv))
+    return F.when(varies, F.try_divide(F.covar_pop(xv, yv), F.stddev_pop(xv) * F.stddev_pop(yv)))
 
 
 def correlation_matrix(
@@ -106,7 +110,7 @@ def correlation_matrix(
         aggs.append((F.min(f) < F.max(f)).alias(f"{f}__varies"))
     for i, a in enumerate(feats):
         for b in feats[i + 1:]:
-            aggs.append(F.corr(a, b).alias(f"{a}__{b}"))
+            aggs.append(_pair_corr(a, b).alias(f"{a}__{b}"))
     stats = src.agg(*aggs)
 
     def cell(a: str, b: str):
@@ -298,13 +302,6 @@ def decade_feature_profile(tracks: DataFrame, features: list[str] | None = None)
     )
 
 
-def _pair_corr(x: str, y: str):
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-    defined = (F.count(xv) >= 2) & (F.min(xv) < F.max(xv)) & (F.min(yv) < F.max(yv))
-    return F.when(defined, F.corr(xv, yv))
-
-
 def feature_correlation_by_decade(tracks: DataFrame) -> DataFrame:
     """Per decade of distinct tracks: correlation of energy with loudness, danceability with valence."""
     return (

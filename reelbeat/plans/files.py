@@ -25,7 +25,7 @@ def write_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings written as a header-less CSV folder, read back with the 4-column text schema."""
     path = work_dir(spark, "write_csv_folder")
     formats.write_csv(tables.ratings(spark, data_dir), path, header=False)
-    return formats.read_csv(spark, path, schemas.RATINGS, header=False)
+    return formats.read_csv(spark, path, schemas.RATINGS, header=False, multi_line=True)
 
 
 def write_json_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,12 +156,5 @@ def user_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.user_taste_profiles(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
 
 
-def favourites_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender's scored list alone (no side reports or export)."""
-    return recommend.recommend(
-        tables.favourites(spark, data_dir), tables.movies(spark, data_dir), tables.ratings(spark, data_dir)
-    )
-
-
 def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.rating_sessions(tables.ratings(spark, data_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelbeat import schemas, tables
 from reelbeat.operators import catalogue, ratings, recommend, tags, tracks
-from reelbeat.session import build_session, work_dir
+from reelbeat.session import build_session, checkpoint_root, work_dir
 from reelbeat.sources import activity, formats, track_lines
 
 
@@ -179,10 +179,11 @@ def run_ingest_raw_tracks(spark: SparkSession, data_dir: str, out_dir: str) -> d
     counts = track_lines.ingest_track_lines(
         tables.track_lines(spark, data_dir), f"{out_dir}/tracks", f"{out_dir}/rejected"
     )
-    return {**counts, "tracks": f"{out_dir}/tracks", "rejected": f"{out_dir}/rejected"}
+    return {**counts, "tracks": f"{out_dir}/tracks", "quarantine": f"{out_dir}/rejected"}
 
 
 def run_clean_track_lines(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    checkpoint_root(spark)
     cleaned = track_lines.clean_track_lines(tables.track_lines(spark, data_dir)).checkpoint()
     track_lines.write_clean_lines(cleaned, f"{out_dir}/clean_lines")
     invalid = cleaned.where(~F.col("is_valid")).select("line_no", "raw_line")

@@ -8,7 +8,6 @@ laptop runs work without setup.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/reelbeat/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """A plain file-system path for a ``file:`` URI, unchanged otherwise."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

@@ -51,7 +51,7 @@ def build_activity(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> Da
     )
     catalogue = movies.select("movieId", "title", "genres")
     with_films = pairs.join(catalogue, "movieId", "left")
-    active_ids = pairs.select("movieId").where(F.col("movieId").isNotNull()).distinct()
+    active_ids = ratings.select("movieId").unionByName(tags.select("movieId")).distinct()
     idle_films = catalogue.join(active_ids, "movieId", "left_anti")
     idle_rows = idle_films.select(
         F.lit(None).cast("string").alias("userId"),
@@ -70,7 +70,7 @@ def export_activity(activity: DataFrame, path: str) -> None:
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:
     """The exported activity CSV read back with its 8-column text schema."""
-    return read_csv(spark, path, ACTIVITY, header=False)
+    return read_csv(spark, path, ACTIVITY, header=False, multi_line=True)
 
 
 def type_activity(activity: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbeat.operators.ratings import latest_per_pair
 from reelbeat.streaming import changelog
+from reelbeat.session import checkpoint_root
 
 COLUMNS = ["userId", "movieId", "rating", "rated_at"]
 SCHEMA = "userId string, movieId string, rating double, rated_at timestamp, batch_id long"
@@ -36,6 +37,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
     A key takes the batch's latest row when it is later (or equal in time with a higher
     value) than its current row; new keys are added; other keys stay.
     """
+    checkpoint_root(spark)
     log = changelog.read_log(spark, path, SCHEMA)
     current = latest_per_pair(log.select(*COLUMNS))
     incoming = latest_per_pair(batch.select(*COLUMNS))

@@ -19,6 +19,8 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 # A null marker no real value uses, so that only an unquoted empty field reads as NULL.
 _NO_NULL_MARKER = "\u0000"
 
+# Bounds the files that one task has to read whole when fields can hold line breaks.
+CSV_FILE_RECORDS = 1_000_000
 _CSV_WRITE = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _CSV_READ = {
     "escape": '"',
@@ -53,7 +55,8 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write a CSV folder, without a header line by default, replacing earlier contents."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).option("header", header).csv(path)
+    writer = df.write.mode("overwrite").options(**_CSV_WRITE).option("maxRecordsPerFile", CSV_FILE_RECORDS)
+    writer.option("header", header).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

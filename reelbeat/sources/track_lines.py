@@ -20,6 +20,7 @@ from reelbeat.functions.csvline import (
     record_text,
 )
 from reelbeat.schemas import TRACK_COLUMNS, TRACKS
+from reelbeat.session import checkpoint_root
 
 HEADER_FIRST_FIELD = "acousticness"
 LOADED, HEADER, FIELD_COUNT, BAD_VALUE = "loaded", "header", "field_count", "bad_value"
@@ -54,13 +55,15 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
             checks.append(out[1])
         else:
             typed.append((field.name, out))
+    # Also of a header that was cut short.
+    first_field = F.trim(F.substring_index(record_text(F.col("line")), ",", 1), F.lit('"'))
     n_fields = F.coalesce(F.size("values"), F.lit(-1))
     all_ok = F.lit(True)
     for c in checks:
         all_ok = all_ok & F.coalesce(c, F.lit(False))
     status = (
-        F.when(n_fields != len(TRACK_COLUMNS), F.lit(FIELD_COUNT))
-        .when(F.col("values")[0] == HEADER_FIRST_FIELD, F.lit(HEADER))
+        F.when(first_field == HEADER_FIRST_FIELD, F.lit(HEADER))
+        .when(n_fields != len(TRACK_COLUMNS), F.lit(FIELD_COUNT))
         .when(all_ok, F.lit(LOADED))
         .otherwise(F.lit(BAD_VALUE))
     )
@@ -132,6 +135,7 @@ def ingest_track_lines(lines: DataFrame, tracks_path: str, quarantine_path: str)
     The parse is checkpointed once so both writes and the counts read the same rows. Returns
     the number of ``loaded`` and ``rejected`` lines.
     """
+    checkpoint_root(lines.sparkSession)
     parsed = parse_track_lines(lines).checkpoint()
     loaded_tracks(parsed).write.mode("overwrite").parquet(tracks_path)
     rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)

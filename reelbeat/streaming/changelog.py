@@ -4,7 +4,7 @@ Each micro-batch writes the rows it changes into its own ``batch_id=N`` partitio
 partition overwrite. A micro-batch that is replayed after a restart rewrites the same
 partition, so the table never holds a batch twice (exactly-once with Spark's checkpointed
 offsets). The current state of a key is its row from the latest batch that touched it
-(merge on read); :func:`compact` folds the log into one partition when it grows long.
+(merge on read).
 """
 
 from __future__ import annotations
@@ -45,9 +45,3 @@ def latest_by_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
-    """Write the current state of the log at ``path`` as a single-batch log at ``target``."""
-    current = latest_by_key(read_log(spark, path), keys)
-    write_batch(current, target, 0)

@@ -18,6 +18,7 @@ from reelbeat.functions import event_time, rating_value, tag_form, utc_date
 from reelbeat.operators.ratings import latest_per_pair, qualifying_ratings
 from reelbeat.sources.track_lines import loaded_tracks, parse_track_lines, rejected_lines
 from reelbeat.streaming import changelog
+from reelbeat.session import checkpoint_root
 
 # The (day, user) pairs already counted, kept by the daily counts job.
 _PAIRS = "day date, userId string, batch_id long"
@@ -87,6 +88,7 @@ def daily_rating_counts_stream(
     Each micro-batch records its rows per day and the (day, user) pairs not seen in earlier
     batches; day results are the sums over batches. Nothing is dropped for lateness.
     """
+    checkpoint_root(ratings.sparkSession)
     timed = ratings.select("userId", event_time("timestamp").alias("t")).where(F.col("t").isNotNull())
     timed = timed.select("userId", utc_date("t").alias("day"))
     pairs_path, counts_path = f"{results}/pairs", f"{results}/counts"
