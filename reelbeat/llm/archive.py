@@ -163,9 +163,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     hops = records.where("concurrent_to is not null").select(F.col("record_id").alias("via"), F.col("concurrent_to").alias("onwards"))
     part = F.struct(*[F.col(c) for c in records.columns])
     kinds = {"request": ["request"], "response": ["response", "revisit"], "metadata": ["metadata"]}
+    pointing = records.where("concurrent_to is not null").join(hops.dropDuplicates(["via"]), F.col("concurrent_to") == F.col("via"), "left")
     return (
-        records.join(hops.dropDuplicates(["via"]), F.col("concurrent_to") == F.col("via"), "left")
-        .withColumn("capture", F.coalesce("onwards", "concurrent_to", "record_id"))
+        pointing.withColumn("capture", F.coalesce("onwards", "concurrent_to"))
+        .select(*records.columns, "capture")
+        .unionByName(records.where("concurrent_to is null").withColumn("capture", F.col("record_id")))
         .groupBy("capture")
         .agg(*[F.min_by(F.when(F.col("record_type").isin(k), part), F.when(F.col("record_type").isin(k), F.col("record_id"))).alias(n) for n, k in kinds.items()])
     )

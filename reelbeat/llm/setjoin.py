@@ -79,16 +79,17 @@ def describe_sets(documents: DataFrame) -> DataFrame:
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """``key, set_id, n, room, pivot`` of all neighbourhoods with several sets; the smallest id is the pivot.
+    """``key, set_id, n, room, earlier, pivot`` of all neighbourhoods with several sets.
 
-    ``room`` is the most shingles that a set can share with another one, here all of them.
+    The smallest set id is the pivot. ``room`` is the most shingles that a set can share with another
+    one, here all of them; ``earlier`` lists neighbourhoods in which a pair would have met before.
 
     Keys are aggregated before the shuffle and only shared ones are joined back, so a neighbourhood
     with a large part of all documents is never gathered in one task.
     """
     keyed = sets.select(F.explode("keys").alias("key"), "set_id", F.col("n_shingles").alias("n"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot != last")
-    return keyed.join(shared.drop("last"), "key").distinct().withColumn("room", F.col("n"))
+    return keyed.join(shared.drop("last"), "key").distinct().withColumns({"room": F.col("n"), "earlier": F.array().cast("array<long>")})
 
 
 def similarity(a: Column, b: Column) -> tuple[Column, Column]:
@@ -150,7 +151,7 @@ def pair_up(near: DataFrame, measured: DataFrame, components: DataFrame, largest
     placed = placed.withColumn("distance", F.when(F.col("set_id") == F.col("pivot"), 0.0).otherwise(F.col("distance")))
     divided = (
         placed.groupBy("key")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"), F.min_by("component", "distance").alias("main"), F.count(F.lit(1)).alias("size"))
+        .agg(F.min("component").alias("first"), F.max("component").alias("last"), F.coalesce(F.min_by("component", "distance"), F.min("component")).alias("main"), F.count(F.lit(1)).alias("size"))
         .where("first != last")
         .select("key", "main", (F.col("size") > largest if largest else F.lit(False)).alias("crowded"))
     )
@@ -160,7 +161,8 @@ def pair_up(near: DataFrame, measured: DataFrame, components: DataFrame, largest
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.set_id") < F.col("b.set_id"))
     window = F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - LEAST_PERCENT / 100 + 1e-9, F.lit(True))
     apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-    pairs = a.join(b, apart & once & window & can_link("a.", "b.")).select(
+    first_meeting = ~F.arrays_overlap("a.earlier", "b.earlier")
+    pairs = a.join(b, apart & once & window & can_link("a.", "b.") & first_meeting).select(
         F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")
     )
     return pairs, members.where("crowded").select("set_id").distinct()
@@ -180,7 +182,8 @@ def rarest_neighbourhoods(sets: DataFrame) -> DataFrame:
     first = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + 1
     ranked = held.join(holders, "key").withColumn("at", F.row_number().over(order)).withColumn("room", F.col("n") - F.col("at") + 1)
     kept = (F.col("at") <= first) & (F.col("holders") > 1)
-    return ranked.where(kept).select("key", "set_id", F.col("n").cast("long").alias("n"), "room", "pivot")
+    before = F.collect_list("key").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return ranked.where(kept).select("key", "set_id", F.col("n").cast("long").alias("n"), "room", before.alias("earlier"), "pivot")
 
 
 def unresolved_pairs(near: DataFrame, measured: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
