@@ -137,7 +137,8 @@ def calibrate(model: ToxicityModel, scanned: list[tuple[int, list[tuple[int, int
     best = [(n, max((v for *_, v in found), default=0.0)) for n, found in clean if n]
     model.density = len(best) / max(1e-9, sum(n * math.exp(-min(600, model.rate * v)) for n, v in best)) if best else 0.01
     raw = np.array([model.evidence(*x) for x in scanned])
-    model.cut = f1_cut(raw, labels) if len(labels) and 0 < labels.mean() < 1 else 1e9
+    # A text without any evidence is never toxic, also where too few labels taught no words.
+    model.cut = max(1.0, f1_cut(raw, labels)) if len(labels) and 0 < labels.mean() < 1 else 1e9
     model.scale = max(1.0, model.cut / 3)
 
 

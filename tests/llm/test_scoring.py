@@ -61,6 +61,11 @@ def test_no_labels_and_no_documents(spark, odd_documents):
     assert toxicity.score_toxicity(odd_documents.limit(0), model).count() == 0
 
 
+def test_labels_that_teach_no_words_reject_nothing(spark, odd_documents):
+    labels = spark.createDataFrame([(4, 0), (5, 1), (6, 1)], "doc_id long, toxic int")
+    assert toxicity.keep_clean(odd_documents, toxicity.fit_toxicity(odd_documents, labels)).count() == len(ODD)
+
+
 def test_texts_without_letters_have_no_language(spark, odd_documents):
     model = language.fit_language(spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de")], "doc_id long, text string, lang string"))
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(odd_documents, model).collect()}
