@@ -278,6 +278,18 @@ def artist_track_stats(tracks: DataFrame) -> DataFrame:
     )
 
 
+def artist_yearly_popularity(tracks: DataFrame) -> DataFrame:
+    """Per credited name and year: distinct tracks and their mean popularity. Tracks without a year drop."""
+    credited = dedupe_tracks(tracks).select(
+        year_number("year").alias("year"), "popularity", F.explode(F.array_distinct(artist_names("artists"))).alias("artist")
+    )
+    return (
+        credited.where(F.col("year").isNotNull())
+        .groupBy("artist", "year")
+        .agg(F.count(F.lit(1)).alias("tracks"), F.avg("popularity").alias("avg_popularity"))
+    )
+
+
 def release_date_year_mismatch(tracks: DataFrame) -> DataFrame:
     """Distinct tracks whose release date does not start with their year."""
     return (

@@ -128,6 +128,10 @@ def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_frequency(tables.tags(spark, data_dir))
 
 
+def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.tag_cooccurrence(tables.tags(spark, data_dir))
+
+
 def top_tags_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.top_tags_per_film(tables.tags(spark, data_dir))
 

@@ -68,6 +68,10 @@ def artist_track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.artist_track_stats(tables.tracks(spark, data_dir))
 
 
+def artist_yearly_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.artist_yearly_popularity(tables.tracks(spark, data_dir))
+
+
 def release_date_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.release_date_year_mismatch(tables.tracks(spark, data_dir))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbeat.functions.values import event_time
-from reelbeat.operators import catalogue, graph, models, sessions, tracks
+from reelbeat.operators import catalogue, graph, models, sessions, tags, tracks
 from reelbeat.plans import reports
 from reelbeat.schemas import TRACK_COLUMNS
 from reelbeat.sources import activity, track_lines
@@ -119,9 +119,9 @@ def test_heavy_raters_get_all_their_films(spark):
 
 def test_activity_keeps_line_breaks_and_joins_once(spark, tmp_path):
     ratings = spark.createDataFrame([("1", "10", "4", "t")], "userId string, movieId string, rating string, timestamp string")
-    tags = spark.createDataFrame([("1", "10", "two\nlines", "t"), ("2", "11", "x", "t")], "userId string, movieId string, tag string, timestamp string")
+    tagged = spark.createDataFrame([("1", "10", "two\nlines", "t"), ("2", "11", "x", "t")], "userId string, movieId string, tag string, timestamp string")
     films = spark.createDataFrame([("10", "A", "g"), ("12", "B", "g")], "movieId string, title string, genres string")
-    built = activity.build_activity(ratings, tags, films)
+    built = activity.build_activity(ratings, tagged, films)
     assert built._jdf.queryExecution().optimizedPlan().toString().count("Join FullOuter") == 1
     activity.export_activity(built, str(tmp_path / "a"))
     again = activity.read_activity(spark, str(tmp_path / "a"))
@@ -137,3 +137,16 @@ def test_reports_write_what_they_name(spark, sf001, tmp_path, name):
     if name == "ingest_raw_tracks":
         assert summary["loaded"] == spark.read.parquet(summary["tracks"]).count()
         assert summary["rejected"] == spark.read.parquet(summary["quarantine"]).count()
+
+
+def test_tag_pairs(spark):
+    rows = [("1", " Fun"), ("1", "fun"), ("1", "Dark"), ("2", "DARK"), ("2", "fun"), ("3", "fun"), ("3", None), ("3", " ")]
+    df = spark.createDataFrame([("u", m, t, "") for m, t in rows], "userId string, movieId string, tag string, timestamp string")
+    assert [tuple(r) for r in tags.tag_cooccurrence(df).collect()] == [("dark", "fun", 2)]
+
+
+def test_artist_years(spark):
+    rows = [("a", "['X', 'X', \"Y's\"]", "2001", 10), ("a", "['X', 'X', \"Y's\"]", "2001", 10), ("b", "['X']", "2001", None), ("c", "['X']", "n/a", 5), ("d", "[]", "2001", 5)]
+    df = spark.createDataFrame(rows, "id string, artists string, year string, popularity int")
+    found = tracks.artist_yearly_popularity(df).collect()
+    assert sorted(map(tuple, found)) == [("X", 2001, 2, 10.0), ("Y's", 2001, 1, 10.0)]
