@@ -7,6 +7,7 @@ stored before are written as ``revisit`` records that refer to the stored one.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 CRLF = "\r\n"
 END = "\r\n\r\n"
+GZIP_START = b"\x1f\x8b"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 # Records of one archive file; a file is read by one task.
 FILE_RECORDS = 4_000
@@ -101,9 +103,9 @@ def write_archive(records: DataFrame, path: str) -> None:
     """Write ``record`` texts as archive files under ``path``.
 
     Spark's text writer ends every row with the two line breaks that end a record, so the files are
-    plain WARC, and a lost task is simply written again.
+    gzipped WARC, and a lost task is simply written again.
     """
-    records.select("record").write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    records.select("record").write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def parse_records(content: bytes, with_payload: bool = True) -> Iterator[tuple]:
@@ -142,13 +144,14 @@ def parse_records(content: bytes, with_payload: bool = True) -> Iterator[tuple]:
 
 
 def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """The records of all archive files under ``path``; without payloads they stay in their task."""
+    """The records of all archive files under ``path``, gzipped or plain; without payloads they stay in their task."""
     names = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                yield pd.DataFrame(list(parse_records(content, with_payload)), columns=names)
+                plain = gzip.decompress(content) if content[:2] == GZIP_START else content
+                yield pd.DataFrame(list(parse_records(plain, with_payload)), columns=names)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(run, RECORD_SCHEMA)
 
