@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -49,29 +50,36 @@ class PieceTable(dict):
 
     def reset(self) -> None:
         self.clear()
+        self.new: list[str] = []
         self.flat, self.ends = np.zeros(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32), np.zeros(1 << 16, np.int64)
 
-    def add(self, pieces: list[str]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        size, used = len(self), int(self.ends[len(self)])
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        self[piece] = number = len(self)
+        return number
+
+    def add_new(self) -> None:
+        """Tokenize the pieces met since the last call."""
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
+        size = len(self) - len(self.new)
+        used = int(self.ends[size])
         ends = used + np.cumsum([len(c) for c in coded])
-        while size + len(pieces) >= len(self.ends):
+        while len(self) >= len(self.ends):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
         while ends[-1] > len(self.flat):
             self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
-        self.ends[size + 1 : size + 1 + len(pieces)] = ends
-        self.flat[used : ends[-1]] = np.concatenate([np.array(c, self.flat.dtype) for c in coded])
-        self.update(zip(pieces, range(size, size + len(pieces)), strict=True))
+        self.ends[size + 1 : len(self) + 1] = ends
+        self.flat[used : ends[-1]] = np.fromiter(chain.from_iterable(coded), self.flat.dtype, int(ends[-1]) - used)
+        self.new = []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, an end id after each, and the length of each."""
         if len(self) > self.limit:
             self.reset()
         cut = [GAP.split(t) if LONG_GAP.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else GAP.split(t) for t in texts]
-        new = set().union(*cut) - self.keys()
-        if new:
-            self.add(list(new))
-        at = np.fromiter((self[p] for pieces in cut for p in pieces), np.int64)
+        at = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64)
+        if self.new:
+            self.add_new()
         lengths = self.ends[at + 1] - self.ends[at]
         owner = np.repeat(np.arange(len(texts)), [len(pieces) for pieces in cut])
         sizes = np.bincount(owner, weights=lengths, minlength=len(texts)).astype(np.int64)

@@ -21,46 +21,52 @@ MAGIC = b"IDB1"
 HEADER = struct.Struct("<4sIIIII")  # magic, ids, lanes, alphabet, bytes of the body, CRC-32 of the ids
 MOST_LANES, LEAST_STEPS = 8192, 64
 CONTEXT_BITS = 18
-MOST_HELD = 7  # a longer run of right predictions counts as this many
+HELD = 8  # a run of right predictions counts as less than this many
+SHARE_BITS = 16
 GAIN = 24  # weight of one occurrence against the initial weight 1 of every id
-WORD, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
+WORD, LOW, SHARE = np.uint64(32), np.uint64(0xFFFFFFFF), np.uint64(SHARE_BITS)
 
 
 class Model:
-    """The shared predictions, for one step of all lanes at a time."""
+    """The shared predictions, for one step of all lanes at a time.
+
+    ``memory1`` and ``memory2`` hold, for each context of one or two ids, the id that followed last,
+    times ``HELD``, plus how many times in a row that prediction was right.
+    """
 
     def __init__(self, lanes: int, alphabet: int):
         self.alphabet = alphabet
         self.counts = np.ones(alphabet, np.int64)
-        self.next1, self.held1 = np.zeros(alphabet, np.int64), np.zeros(alphabet, np.int64)
-        self.next2, self.held2 = np.zeros(1 << CONTEXT_BITS, np.int64), np.zeros(1 << CONTEXT_BITS, np.int64)
-        self.outcomes = np.tile(np.array([4, 2, 4], np.int64), ((MOST_HELD + 1) ** 2 * 2, 1))
+        self.memory1, self.memory2 = np.zeros(alphabet, np.int64), np.zeros(1 << CONTEXT_BITS, np.int64)
+        self.outcomes = np.tile(np.array([4, 2, 4], np.int64), (HELD * HELD * 2, 1))
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.predict()
 
     def predict(self) -> None:
         self.context = (self.before * 40503 + self.last * 10007) & ((1 << CONTEXT_BITS) - 1)
-        self.guess2, self.guess1 = self.next2[self.context], self.next1[self.last]
-        self.state = (self.held2[self.context] * (MOST_HELD + 1) + self.held1[self.last]) * 2 + (self.guess2 == self.guess1)
+        self.found2, self.found1 = self.memory2.take(self.context), self.memory1.take(self.last)
+        self.guess2, self.guess1 = self.found2 // HELD, self.found1 // HELD
+        self.state = ((self.found2 % HELD * HELD + self.found1 % HELD) * 2 + (self.guess2 == self.guess1)) * 3
+        # Shares of the three outcomes in each state, in units of 2 ** -SHARE_BITS and at least one unit.
         ends = np.cumsum(self.outcomes, axis=1)
-        self.ends, self.total = ends[self.state], ends[self.state, 2]
+        ends = ends * ((1 << SHARE_BITS) - 3) // ends[:, 2:] + np.arange(1, 4)
+        self.ends, self.sizes = ends.ravel().astype(np.uint64), np.diff(ends, axis=1, prepend=0).ravel().astype(np.uint64)
         self.id_ends = np.cumsum(self.counts)
 
     def outcome(self, ids: np.ndarray) -> np.ndarray:
         """0: the order-2 prediction holds, 1: only the order-1 prediction does, 2: neither."""
-        return np.where(ids == self.guess2, 0, np.where(ids == self.guess1, 1, 2))
+        return np.where(ids == self.guess2, 0, 2 - (ids == self.guess1))
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        self.outcomes += 8 * np.bincount(self.state * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
-        self.outcomes[self.outcomes[:, :].sum(axis=1) > 1 << 20] //= 2
+        self.outcomes += 8 * np.bincount(self.state + outcome, minlength=self.outcomes.size).reshape(-1, 3)
+        self.outcomes[self.outcomes.sum(axis=1) > 1 << 20] //= 2
         np.maximum(self.outcomes, 1, out=self.outcomes)
         self.counts += GAIN * np.bincount(ids, minlength=self.alphabet)
         if self.id_ends[-1] > 1 << 28:
             self.counts = (self.counts + 1) // 2
-        for table, held, at, guess in ((self.next2, self.held2, self.context, self.guess2), (self.next1, self.held1, self.last, self.guess1)):
-            right = ids == guess
-            held[at] = np.where(right, np.minimum(held[at] + 1, MOST_HELD), 0)
-            table[at] = ids
+        fresh = ids * HELD
+        for memory, at, found, guess in ((self.memory2, self.context, self.found2, self.guess2), (self.memory1, self.last, self.found1, self.guess1)):
+            memory[at] = np.where(ids == guess, np.minimum(found + 1, fresh + HELD - 1), fresh)
         self.before, self.last = self.last, ids
         self.predict()
 
@@ -77,7 +83,7 @@ class Interval:
         Where the upper half of the interval's ends still differs although it is narrow, the width is
         cut so that the upper half is settled, which spares carrying.
         """
-        low, width = self.low[lanes] + begin.astype(np.uint64) * unit, size.astype(np.uint64) * unit
+        low, width = self.low[lanes] + begin * unit, size * unit
         full = np.flatnonzero(width <= LOW)
         lo, wi = low[full], width[full]
         split = (lo >> WORD) != ((lo + wi - np.uint64(1)) >> WORD)
@@ -100,20 +106,19 @@ def encode_ids(ids: np.ndarray) -> bytes:
     model, interval, every = Model(lanes, alphabet), Interval(lanes), np.arange(lanes)
     owners, words = [], []
 
-    def put(at: np.ndarray, begin: np.ndarray, size: np.ndarray, total: np.ndarray | int) -> None:
-        unit = interval.width[at] // np.asarray(total, np.uint64)
-        full = interval.narrow(at, begin, size, unit)
-        owners.append(at[full])
-        words.append(interval.settled.astype(np.uint32))
-
     for row in grid:
         outcome = model.outcome(row)
-        size = model.outcomes[model.state, outcome]
-        put(every, model.ends[every, outcome] - size, size, model.total)
+        at = model.state + outcome
+        size = model.sizes.take(at)
+        owners.append(interval.narrow(slice(None), model.ends.take(at) - size, size, interval.width >> SHARE))
+        words.append(interval.settled.astype(np.uint32))
         missed = np.flatnonzero(outcome == 2)
         if len(missed):
-            size = model.counts[row[missed]]
-            put(missed, model.id_ends[row[missed]] - size, size, int(model.id_ends[-1]))
+            ids_missed = row[missed]
+            size, end = model.counts.take(ids_missed).astype(np.uint64), model.id_ends.take(ids_missed).astype(np.uint64)
+            unit = interval.width[missed] // np.uint64(model.id_ends[-1])
+            owners.append(missed[interval.narrow(missed, end - size, size, unit)])
+            words.append(interval.settled.astype(np.uint32))
         model.learn(row, outcome)
     owners.append(every)
     words.append(((interval.low + LOW) >> WORD).astype(np.uint32))
@@ -143,20 +148,22 @@ def decode_ids(block: bytes) -> np.ndarray:
     code = (take(every) << WORD) | take(every)
     rows = np.empty((steps, lanes), np.int64)
     for row in rows:
-        unit = interval.width // model.total.astype(np.uint64)
-        value = ((code - interval.low) // unit).astype(np.int64)
-        outcome = (value >= model.ends[:, 0]).astype(np.int64) + (value >= model.ends[:, 1])
-        part = model.outcomes[model.state, outcome]
-        full = interval.narrow(every, model.ends[every, outcome] - part, part, unit)
+        unit = interval.width >> SHARE
+        value = code - interval.low
+        outcome = (value >= model.ends.take(model.state) * unit).astype(np.int64) + (value >= model.ends.take(model.state + 1) * unit)
+        part = model.sizes.take(model.state + outcome)
+        full = interval.narrow(slice(None), model.ends.take(model.state + outcome) - part, part, unit)
         code[full] = (code[full] << WORD) | take(full)
         row[:] = np.where(outcome == 0, model.guess2, model.guess1)
         missed = np.flatnonzero(outcome == 2)
         if len(missed):
             unit = interval.width[missed] // np.uint64(model.id_ends[-1])
             value = ((code[missed] - interval.low[missed]) // unit).astype(np.int64)
-            found = np.minimum(np.searchsorted(model.id_ends, value, side="right"), alphabet - 1)
-            part = model.counts[found]
-            full = missed[interval.narrow(missed, model.id_ends[found] - part, part, unit)]
+            order = np.argsort(value)  # neighbours in order are found faster
+            found = np.empty(len(missed), np.int64)
+            found[order] = np.minimum(np.searchsorted(model.id_ends, value[order], side="right"), alphabet - 1)
+            part, end = model.counts.take(found).astype(np.uint64), model.id_ends.take(found).astype(np.uint64)
+            full = missed[interval.narrow(missed, end - part, part, unit)]
             code[full] = (code[full] << WORD) | take(full)
             row[missed] = found
         model.learn(row.copy(), outcome)
