@@ -62,6 +62,21 @@ class WordTable(dict):
             self._new, self._rows, self._size = [], None, 0
 
 
+_kept: dict[str, object] = {}
+
+
+def worker_table(key: str, make: Callable[[], object]) -> object:
+    """What ``make()`` gives, kept by the worker process for its later tasks with the same ``key``.
+
+    Functions sent to workers bring fresh copies of the variables they name, so such a table has to
+    live here, in an imported module. Only the latest one is kept, which bounds memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers so that their order tells nothing about their origin."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)

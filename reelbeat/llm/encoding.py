@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelbeat.llm.common import worker_table
 from reelbeat.llm.idcoder import decode_ids, encode_ids
 from reelbeat.session import work_dir
 from reelbeat.tables import load
@@ -88,8 +89,10 @@ class PieceTable(dict):
         return np.insert(ids, np.cumsum(sizes), END_ID), sizes + 1
 
 
-# One table per worker process and tokenizer; Spark reuses workers between tasks.
-_tables: dict[int, PieceTable] = {}
+def piece_table(tokenizer_json: str) -> PieceTable:
+    """The table of this worker process for a tokenizer, filled further by each task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return worker_table(f"pieces {zlib.crc32(tokenizer_json.encode())}", lambda: PieceTable(Tokenizer.from_str(tokenizer_json)))
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, block_ids: int = BLOCK_IDS) -> None:
@@ -101,10 +104,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, block_ids
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = zlib.crc32(shared.value.encode())
-        if key not in _tables:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            _tables[key] = PieceTable(Tokenizer.from_str(shared.value))
+        table = piece_table(shared.value)
         part, block, waiting, held = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pd.DataFrame:
@@ -114,7 +114,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, block_ids
         for batch in batches:
             for start in range(0, len(batch), PART_ROWS):
                 rows = batch.iloc[start : start + PART_ROWS]
-                ids, sizes = _tables[key].encode([t or "" for t in rows["text"]])
+                ids, sizes = table.encode([t or "" for t in rows["text"]])
                 waiting.append((rows["doc_id"].to_numpy(np.int64), sizes.astype(np.int32), ids))
                 held += len(ids)
                 if held >= block_ids:
