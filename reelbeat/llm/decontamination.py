@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reelbeat.llm.common import WordTable, window_hashes
+from reelbeat.llm.common import WordTable, window_hashes, worker_table
 from reelbeat.tables import load
 
 WINDOW = 8
@@ -147,16 +147,14 @@ def window_filter(questions: DataFrame) -> np.ndarray:
 def document_windows(documents: DataFrame, passes: np.ndarray, widths: list[int]) -> DataFrame:
     """Windows of the whole texts that can occur in the benchmark; all others stay in their task."""
     shared = documents.sparkSession.sparkContext.broadcast(passes)
-    tables: list[WordTable] = []
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not tables:
-            tables.append(WordTable(describe, np.uint64))
+        table = worker_table("described words", lambda: WordTable(describe, np.uint64))
         for batch in batches:
             for at in range(0, len(batch), PART_ROWS):
                 part = batch.iloc[at : at + PART_ROWS]
-                tables[0].trim()
-                words = Canonical([t or "" for t in part["text"]], tables[0])
+                table.trim()
+                words = Canonical([t or "" for t in part["text"]], table)
                 for width in widths:
                     yield words.table(part["id"].to_numpy(), width, shared.value)
 
