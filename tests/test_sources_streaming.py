@@ -52,21 +52,17 @@ def test_current_ratings_merge_is_idempotent(spark, odd):
     assert _bag(current_ratings.read_current(spark, path)) == _bag(films.latest_rating_per_pair(spark, odd))
 
 
-def _stage(spark, df, root, parts):
-    ordered = df.withColumn("_pos", F.monotonically_increasing_id()).repartitionByRange(parts, "_pos")
-    ordered.drop("_pos").write.parquet(f"{root}/all")
-    return f"{root}/all"
-
-
 def _resume(spark, df, schema, start):
     root = tempfile.mkdtemp(prefix="reelbeat-stream-")
-    landing = _stage(spark, df, root, 4)
-    results, checkpoint = f"{root}/results", f"{root}/checkpoint"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    start(stream, results, checkpoint).awaitTermination()
-    # A second run from the same checkpoint finds nothing new and must change nothing.
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    start(stream, results, checkpoint).awaitTermination()
+    landing, results, checkpoint = f"{root}/landing", f"{root}/results", f"{root}/checkpoint"
+    ordered = df.withColumn("_pos", F.monotonically_increasing_id())
+    middle = ordered.approxQuantile("_pos", [0.5], 0.0)[0]
+    # The second run continues from the checkpoint with new rows; the third finds none and must change nothing.
+    for arrived in (f"_pos <= {middle}", f"_pos > {middle}", None):
+        if arrived:
+            ordered.where(arrived).repartitionByRange(2, "_pos").drop("_pos").write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        start(stream, results, checkpoint).awaitTermination()
     return results
 
 
