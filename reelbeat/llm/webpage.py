@@ -3,6 +3,9 @@
 Each text block gives points for its length and commas to the elements around it, fewer the further
 out they are. A container's points are discounted by the share of its text that lies in links. The
 best container is the article; siblings that look like more of it are kept too.
+
+Class and id words can mark comments, sidebars and the like. Such parts are left out at first, but
+as words can mislead, they are taken in where they hold nearly all there is to read.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +35,11 @@ CLUTTER = re.compile(
     re.I,
 )
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
+# A name made of article words only, and one that tells which other parts a page has, as "has-sidebar" and "comments-open".
+ARTICLE_NAME = re.compile(r"(?:article|body|content|entry|main|post|story|text)(?:[_-]+(?:article|body|content|entry|main|post|story|text))*", re.I)
+STATE_NAME = re.compile(r"(?:has|with|no|without)[_-].+|.+[_-](?:open|closed|enabled|disabled)", re.I)
+# How much a part marked as clutter counts against text without such marks.
+CLUTTER_WORTH = 0.05
 CLUTTER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu form".split())
 # Start tags that end an open paragraph, and elements that end an open one of their own kind.
 ENDS_PARAGRAPH = BLOCKS - {"br"}
@@ -38,13 +47,32 @@ REPEATS = frozenset("li dt dd tr td th option".split())
 SPACE = re.compile(r"\s+")
 
 
+def marks_clutter(named: str) -> bool:
+    """Whether class and id words say that an element is no part of an article."""
+    if not CLUTTER.search(named):
+        return False
+    names = named.split()
+    return not any(ARTICLE_NAME.fullmatch(n) for n in names) and any(CLUTTER.search(n) and not STATE_NAME.fullmatch(n) for n in names)
+
+
 class Node:
-    __slots__ = ("tag", "parent", "depth", "skip", "wanted", "points", "length", "linked", "blocks")
+    """An element; ``doubt`` is the number of elements marked as clutter that it lies in or is."""
+
+    __slots__ = ("tag", "parent", "depth", "skip", "wanted", "doubt", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool, wanted: bool):
+    def __init__(self, tag: str, parent: Node | None, skip: bool, wanted: bool, clutter: bool = False):
         self.tag, self.parent, self.skip, self.wanted = tag, parent, skip, wanted
         self.depth = parent.depth + 1 if parent else 0
-        self.points, self.length, self.linked, self.blocks = 0.0, 0, 0, 0
+        self.doubt = (parent.doubt if parent else 0) + clutter
+        self.points, self.length, self.linked = 0.0, 0, 0
+
+
+class Block(NamedTuple):
+    owner: Node
+    doubt: int
+    text: str
+    linked: int
+    points: float
 
 
 class PageTree(HTMLParser):
@@ -54,23 +82,16 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.here = self.root = Node("", None, False, False)
         self.nodes = [self.root]
-        self.blocks: list[tuple[Node, str]] = []
-        self.parts: list[str] = []
-        self.owner = self.root
-        self.links = 0
+        self.blocks: list[Block] = []
+        # Of the open block, by doubt: the element it belongs to, its texts, and how much of them lies in links.
+        self.parts: dict[int, tuple[Node, list[str], list[int]]] = {}
 
     def end_block(self) -> None:
-        if self.parts:
-            text = SPACE.sub(" ", "".join(self.parts)).strip()
+        for doubt, (owner, parts, links) in self.parts.items():
+            text = SPACE.sub(" ", "".join(parts)).strip()
             if text:
-                self.blocks.append((self.owner, text))
-                node: Node | None = self.owner
-                while node:
-                    node.length += len(text)
-                    node.linked += self.links
-                    node.blocks += 1
-                    node = node.parent
-            self.parts, self.links = [], 0
+                self.blocks.append(Block(owner, doubt, text, sum(links), 1 + min(len(text) / 100, 3) + text.count(",")))
+        self.parts = {}
 
     def close_to(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """Close the nearest open ``tag``, unless one of ``within`` is open inside which it lies."""
@@ -95,8 +116,8 @@ class PageTree(HTMLParser):
         named = f"{given.get('class', '')} {given.get('id', '')}"
         around = tag in DROPPED or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role", "") in CLUTTER_ROLES
         around |= tag == "header" and not any(n in ("article", "main") for n in self.open_tags())
-        around |= tag not in ("html", "body", "article", "main") and bool(CLUTTER.search(named))
-        self.here = Node(tag, self.here, self.here.skip or around, tag in ("article", "main") or bool(ARTICLE.search(named)))
+        clutter = tag not in ("html", "body", "article", "main") and marks_clutter(named)
+        self.here = Node(tag, self.here, self.here.skip or around, tag in ("article", "main") or bool(ARTICLE.search(named)), clutter)
         self.nodes.append(self.here)
 
     def open_tags(self) -> Iterator[str]:
@@ -114,13 +135,16 @@ class PageTree(HTMLParser):
     def handle_data(self, data):
         if self.here.skip:
             return
-        if not self.parts:
-            self.owner = self.here
-            while self.owner.parent and self.owner.tag not in BLOCKS:
-                self.owner = self.owner.parent
-        self.parts.append(data)
+        doubt = self.here.doubt
+        if doubt not in self.parts:
+            owner = self.here
+            while owner.parent and owner.tag not in BLOCKS:
+                owner = owner.parent
+            self.parts[doubt] = (owner, [], [])
+        _, parts, links = self.parts[doubt]
+        parts.append(data)
         if any(t == "a" for t in self.open_tags()):
-            self.links += len(data.strip())
+            links.append(len(data.strip()))
 
 
 def worth(node: Node) -> float:
@@ -128,43 +152,75 @@ def worth(node: Node) -> float:
     return node.points * (1 - min(1.0, node.linked / max(1, node.length)))
 
 
-def main_text(html: str) -> str:
-    """The article of a page: white space inside a block becomes one space, blocks one line each."""
-    tree = PageTree()
-    tree.feed(html)
-    tree.close()
-    tree.end_block()
-    if not tree.blocks:
-        return ""
-    for owner, text in tree.blocks:
-        points = 1 + min(len(text) / 100, 3) + text.count(",")
-        node = owner if owner.tag not in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6") or not owner.parent else owner.parent
+def appeal(node: Node) -> float:
+    """Worth of a container, raised where its name is that of an article."""
+    return worth(node) * (1.5 if node.wanted else 1.0)
+
+
+def best_container(nodes: list[Node], blocks: list[Block]) -> Node:
+    """The container that the given blocks make the most appealing; nodes keep their points from it."""
+    for node in nodes:
+        node.points, node.length, node.linked = 0.0, 0, 0
+    for block in blocks:
+        node: Node | None = block.owner
+        while node:
+            node.length += len(block.text)
+            node.linked += block.linked
+            node = node.parent
+        node = block.owner
+        if node.parent and node.tag in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"):
+            node = node.parent
         for share in (1.0, 0.5, 1 / 3, 0.25):
-            node.points += points * share
+            node.points += block.points * share
             if not node.parent:
                 break
             node = node.parent
-    best = max((n for n in tree.nodes if n.length), key=lambda n: (worth(n) * (1.5 if n.wanted else 1.0), -n.depth))
+    return max((n for n in nodes if n.length), key=lambda n: (appeal(n), -n.depth))
+
+
+def article_lines(nodes: list[Node], blocks: list[Block]) -> tuple[list[str], float]:
+    """The article among the given blocks, and the appeal of its container."""
+    best = best_container(nodes, blocks)
+    found = appeal(best)
     outer = best  # an article's parts can be scored apart: take the article whole
     while outer.parent:
         outer = outer.parent
         if outer.tag in ("article", "main"):
             best = outer
     kept = {id(best)}
-    for node in tree.nodes:
-        if node.parent is best.parent and node is not best and node.length:
+    for node in nodes:
+        if node.parent is best.parent and node is not best and node.length and (not node.parent or node.doubt == node.parent.doubt):
             density = node.linked / node.length
             alike = worth(node) >= 0.2 * worth(best) and node.tag == best.tag
             prose = node.tag == "p" and density < 0.25 and (node.length > 80 or density == 0)
             if density < 0.5 and (alike or prose):
                 kept.add(id(node))
     lines = []
-    for owner, text in tree.blocks:
-        node: Node | None = owner
+    for block in blocks:
+        node: Node | None = block.owner
         while node and id(node) not in kept:
             node = node.parent
         if node:
-            lines.append(text)
+            lines.append(block.text)
+    return lines, found
+
+
+def main_text(html: str) -> str:
+    """The article of a page: white space inside a block becomes one space, blocks one line each."""
+    tree = PageTree()
+    tree.feed(html)
+    tree.close()
+    tree.end_block()
+    lines: list[str] = []
+    most = 0.0
+    for doubt in sorted({b.doubt for b in tree.blocks}):
+        blocks = [b for b in tree.blocks if b.doubt <= doubt]
+        # No container can be worth more than all points, so most pages need no second look.
+        if lines and 1.5 * CLUTTER_WORTH * sum(b.points for b in blocks) <= most:
+            continue
+        told, found = article_lines(tree.nodes, blocks)
+        if not lines or CLUTTER_WORTH * found > most:
+            lines, most = told, found
     return "\n".join(lines)
 
 

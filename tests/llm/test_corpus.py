@@ -32,6 +32,13 @@ def test_main_text(spark):
     assert found == {1: ("", 0), 2: ("", 0), 3: ("no markup", 9), 4: ("cut &", 5)}
 
 
+@pytest.mark.parametrize("wrapper", ['class="post comments-open"', 'id="content" class="has-sidebar"', 'class="layout sponsored"'])
+def test_article_in_an_element_named_like_clutter(wrapper):
+    article = ["One, two, three, and so on, up to a whole paragraph of prose. " * 4] * 6
+    page = f"<body><h1>Site</h1><div {wrapper}><p>{'</p><p>'.join(article)}</p><div class='comments'><p>No, never.</p></div></div><div class='sidebar'><p>More, elsewhere.</p></div>"
+    assert webpage.main_text(page) == "\n".join(p.strip() for p in article)
+
+
 def targets_by_hand(sizes: list[int], weights: list[int]) -> list[float]:
     """Share by weight, cap at three times the size, and share again what was cut off."""
     targets, left, free = [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))
