@@ -3,7 +3,8 @@
 Texts are canonicalised: a number, a name or a unit becomes a typed placeholder, other words are
 lower-cased. Windows of the canonical words are hash-joined with those of the benchmark. A question
 counts as found when the document holds enough of its windows in the question's order, and when
-every value of the question was replaced by the same value wherever it occurs.
+every value of the question was replaced by the same value wherever it occurs. Windows that are mostly
+numbers and units would fit too much with other values, so they are looked for with their own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -84,40 +85,48 @@ class Canonical:
         self.text, self.values, kinds, starts = text[real], rows[real, 0], kinds[real], starts[real]
         self.first = np.searchsorted(self.text, np.arange(len(texts) + 1))
         number, unit, name = (kinds & NUMERIC) > 0, (kinds & UNIT) > 0, (kinds & NAME) > 0
-        unit[1:] &= number[:-1] | ((kinds[1:] & LETTER) == 0)
+        after_number = np.zeros(len(kinds), bool)
+        after_number[1:] = number[:-1] & (self.text[1:] == self.text[:-1])
+        unit &= after_number | ((kinds & LETTER) == 0)
         name &= ~starts & ~number & ~unit
         self.plain = np.where(number, np.uint64(NUMERIC), np.where(unit, np.uint64(UNIT), self.values))
         self.typed = np.where(name, np.uint64(NAME), self.plain)
-        self.slots, self.names = np.cumsum(number | unit | name), np.cumsum(name)
+        self.slots, self.names, self.amounts = np.cumsum(number | unit | name), np.cumsum(name), np.cumsum(number | unit)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and starts of all windows of ``width`` words of one text that are not mostly slots.
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes and starts of all windows of ``width`` words of one text, and which are verbatim.
 
-        Windows that hold names occur in both forms, so text in other letter case is found too.
+        Windows that hold names occur in both forms, so text in other letter case is found too. Those
+        that are mostly numbers and units occur with their actual values.
         """
         if len(self.values) < width:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        slots, names = (np.concatenate((c[width - 1 : width], c[width:] - c[:-width])) for c in (self.slots, self.names))
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+        slots, names, amounts = (np.concatenate((c[width - 1 : width], c[width:] - c[:-width])) for c in (self.slots, self.names, self.amounts))
         whole = self.text[width - 1 :] == self.text[: len(self.text) - width + 1]
         usable, also = np.flatnonzero(whole & (slots <= width // 2)), np.flatnonzero(whole & (names > 0))
         typed = window_hashes(self.typed, width)[usable]
         plain = window_hashes(self.plain, width)[also] if len(also) else np.zeros(0, np.uint64)
-        return np.concatenate((typed, plain)), np.concatenate((usable, also))
+        filled = np.flatnonzero(whole & (amounts > width // 2))
+        exact = window_hashes(self.values, width)[filled] if len(filled) else np.zeros(0, np.uint64)
+        starts = np.concatenate((usable, also, filled))
+        return np.concatenate((typed, plain, exact)), starts, np.arange(len(starts)) >= len(usable) + len(also)
 
     def table(self, numbers: np.ndarray, width: int, passes: np.ndarray | None = None) -> pd.DataFrame:
         """The windows, of those that pass the filter, as rows of ``WINDOW_SCHEMA``."""
-        hashes, starts = self.windows(width)
+        hashes, starts, exact = self.windows(width)
         if passes is not None:
             bit = hashes >> np.uint64(64 - FILTER_BITS)
             passed = (passes[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            hashes, starts = hashes[passed], starts[passed]
+            hashes, starts, exact = hashes[passed], starts[passed], exact[passed]
         text = self.text[starts]
-        total = np.bincount(self.text[np.unique(starts)], minlength=len(numbers))[text]
+        total, free = (np.bincount(self.text[np.unique(s)], minlength=len(numbers))[text] for s in (starts, starts[~exact]))
         held = pd.Series([self.values[s : s + width].view(np.int64) for s in starts], dtype=object)
-        return pd.DataFrame({"id": np.asarray(numbers)[text], "window": hashes.view(np.int64), "width": width, "at": starts - self.first[text], "total": total, "values": held})
+        at = starts - self.first[text]
+        return pd.DataFrame({"id": np.asarray(numbers)[text], "window": hashes.view(np.int64), "width": width, "at": at, "exact": exact, "total": total, "free": free, "values": held})
 
 
-WINDOW_SCHEMA = "id long, window long, width int, at int, total int, values array<long>"
+# ``total`` counts the places of a text's windows, ``free`` those of windows that fit other values too.
+WINDOW_SCHEMA = "id long, window long, width int, at int, exact boolean, total int, free int, values array<long>"
 
 
 def question_windows(questions: DataFrame) -> DataFrame:
@@ -164,12 +173,17 @@ def document_windows(documents: DataFrame, passes: np.ndarray, widths: list[int]
 def match_questions(documents: DataFrame, questions: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id, item_id, share, replaced``: documents that hold a benchmark question.
 
-    ``share`` is the part of the question's windows that was found, ``replaced`` the number of its
-    values that the document states otherwise. Windows found at one distance from their place in the
-    question belong together; where a value of the question would stand for two different ones, they
-    are not the question and do not count. NULL and empty texts match nothing, and questions of
-    fewer than four words are not looked for. Repeated rows of a document or question count once.
+    ``share`` is the part of the question's windows that was found, of all or of those that fit other
+    values too, whichever is larger; ``replaced`` is the number of its values that the document states
+    otherwise. Windows found at one distance from their place in the question belong together; where a
+    value of the question would stand for two different ones, they are not the question and do not
+    count. NULL and empty texts match nothing, and questions of fewer than four words are not looked
+    for. Repeated rows of a document or question count once.
     """
+
+    def part(found: str, of: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(found)))) / F.greatest(F.max(of), F.lit(1))
+
     asked = question_windows(questions)
     widths = [r["width"] for r in asked.select("width").distinct().collect()]
     if not widths:
@@ -181,13 +195,15 @@ def match_questions(documents: DataFrame, questions: DataFrame, least_share: flo
         .groupBy(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), (F.col("d.at") - F.col("q.at")).alias("distance"))
         .agg(
             F.max("q.total").alias("total"),
+            F.max("q.free").alias("free"),
             F.collect_set("q.at").alias("found"),
+            F.collect_set(F.when(~F.col("q.exact"), F.col("q.at"))).alias("found_free"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("q.values").alias("asked"), F.col("d.values").alias("told"))))).alias("pairs"),
         )
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
         .groupBy("doc_id", "item_id")
         .agg(
-            (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.max("total")).alias("share"),
+            F.greatest(part("found", "total"), part("found_free", "free")).alias("share"),
             F.max(F.size(F.filter("pairs", lambda p: p["asked"] != p["told"]))).alias("replaced"),
         )
         .where(F.col("share") >= least_share)

@@ -141,6 +141,21 @@ def test_questions_with_other_values(spark, text, found):
     assert [(r["doc_id"], r["item_id"]) for r in matched] == [(1, 7)] * found
 
 
+def test_questions_made_of_numbers_and_units(spark):
+    adding = "Add up all of the numbers in this list: {} and tell me what you get"
+    questions = {1: "Convert 5 km to miles", 2: "Sort 9, 4, 7, 1, 8, 3, 2 in order", 3: adding.format("3 9 4 7 1 8 5 2 6 12 15 18 20 24 29 31 37 40 41 43 47 50")}
+    texts = {
+        1: "Now convert 5 km to miles, please.",
+        2: "Task 3. Sort 9, 4, 7, 1, 8, 3, 2 in order. Done.",
+        3: adding.format(" ".join(str(n) for n in range(101, 123))),
+        4: "Convert 7 km to miles",
+        5: "Sort 9, 4, 7, 2, 8, 3, 1 in order",
+    }
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    matched = decontamination.match_questions(documents, spark.createDataFrame(list(questions.items()), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in matched) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_no_questions(spark):
     documents = spark.createDataFrame([(1, "a b c d e")], "doc_id long, text string")
     assert decontamination.match_questions(documents, spark.createDataFrame([], "item_id long, text string")).count() == 0
