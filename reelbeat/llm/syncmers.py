@@ -2,8 +2,9 @@
 
 A run of characters is an anchor when the smallest of its inner runs lies at either end. That
 depends on the run alone, so the same passage has the same anchors wherever it stands. A fingerprint
-keeps the anchors with the smallest hashes and their positions; two texts are alike as far as they
-share anchors in the same order.
+keeps a fixed share of the anchors, those with the smallest hashes, and their positions, so it grows
+with the text and shows a changed passage in a long one too. Two texts are alike as far as they share
+anchors in the same order.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import numpy as np
 from reelbeat.llm.common import mix, window_hashes
 
 RUN, INNER = 16, 6
-ANCHORS = 48
-# Hexadecimal digits of an anchor's hash and of its position, which is kept in steps of four.
-HASH_DIGITS, PLACE_DIGITS, PLACE_STEP = 8, 5, 4
+# Anchors with a hash below this are kept, one in sixteen; of short texts at least so many.
+KEPT_BELOW = 2**32 // 16
+LEAST_ANCHORS = 48
+# Hexadecimal digits of an anchor's hash and of its position, which is kept in steps of four; they hold any string's.
+HASH_DIGITS, PLACE_DIGITS, PLACE_STEP = 8, 8, 4
 
 
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -38,24 +41,30 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """Up to ``ANCHORS`` anchors of a whole text in ascending order of hash; empty for an empty text."""
+    """The kept anchors of a whole text in ascending order of hash; empty for an empty text."""
     hashes, places = anchors(text)
     found, first = np.unique(hashes >> np.uint64(32), return_index=True)
-    limit = 16**PLACE_DIGITS
-    return "".join(f"{h:08x}{p // PLACE_STEP % limit:05x}" for h, p in zip(found[:ANCHORS].tolist(), places[first[:ANCHORS]].tolist(), strict=True))
+    kept = max(LEAST_ANCHORS, int(np.searchsorted(found, np.uint64(KEPT_BELOW))))
+    return "".join(f"{h:08x}{p // PLACE_STEP:08x}" for h, p in zip(found[:kept].tolist(), places[first[:kept]].tolist(), strict=True))
+
+
+def complete_to(hashes: dict[int, int]) -> int:
+    """The hash up to which a fingerprint holds all anchors of its text."""
+    return max(KEPT_BELOW - 1, *hashes) if len(hashes) >= LEAST_ANCHORS else 2**32
 
 
 def likeness(one: str, other: str) -> float:
     """Estimated share of common anchors (0 to 1) that stand in the same order in both texts.
 
-    Only the smallest hashes of both together are compared, which makes the share unbiased. Two
-    empty texts are alike, an empty and another one are not.
+    Only hashes up to which both fingerprints are complete are compared, which makes the share
+    unbiased. Two empty texts are alike, an empty and another one are not.
     """
     if one == other:
         return 1.0
     size = HASH_DIGITS + PLACE_DIGITS
-    a, b = ({f[i : i + HASH_DIGITS]: int(f[i + HASH_DIGITS : i + size], 16) for i in range(0, len(f), size)} for f in (one, other))
-    smallest = sorted(a.keys() | b.keys())[:ANCHORS]
+    a, b = ({int(f[i : i + HASH_DIGITS], 16): int(f[i + HASH_DIGITS : i + size], 16) for i in range(0, len(f), size)} for f in (one, other))
+    last = min(complete_to(a), complete_to(b))
+    smallest = [h for h in a.keys() | b.keys() if h <= last]
     tails: list[int] = []  # last places of the longest rising sequences
     for _, place in sorted((a[h], b[h]) for h in smallest if h in a and h in b):
         i = bisect_left(tails, place + 1)

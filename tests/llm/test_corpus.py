@@ -201,6 +201,17 @@ def test_fingerprints():
     assert swapped < 0.7  # the same anchors, half of them out of order
 
 
+def test_fingerprints_of_long_texts():
+    draw = random.Random(5)
+    one, other = ("".join(draw.choices("abcdefgh ", k=120_000)) for _ in range(2))
+    mark, passage = syncmers.fingerprint, "".join(draw.choices("abcdefgh ", k=3000))
+    for at in range(0, 120_000, 12_000):
+        assert 0.97 < syncmers.likeness(mark(one), mark(one[:at] + passage[:800] + one[at + 800 :])) < 1.0
+    assert syncmers.likeness(mark(one + passage), mark(other + passage)) > syncmers.likeness(mark(one), mark(other))
+    gap = "x" * (4 * 16**5 - 3000)  # after it, positions need more than five digits
+    assert syncmers.likeness(mark(one[:3000] + passage), mark(one[:3000] + gap + passage)) > 0.9
+
+
 def test_anchors_do_not_depend_on_their_surroundings():
     draw = random.Random(4)
     text = "".join(draw.choices("abcdefgh ", k=500))
