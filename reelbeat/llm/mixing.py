@@ -82,7 +82,8 @@ def fair_queue(sizes: DataFrame, targets: DataFrame, most_repeats: int = 3, seed
         .withColumn("finish", F.when(F.col("target") > 0, F.col("handed") / F.col("target")).otherwise(0.0))
         # Later rounds finish one source size after each other.
         .withColumn("rounds", F.floor((F.col("target") - F.col("handed")) / F.greatest("source_size", F.lit(1))) + 1)
-        .withColumn("copies", F.least(F.greatest("rounds", F.lit(0)), F.lit(most_repeats)).cast("int"))
+        # Documents without words take no budget: each stays once.
+        .withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(F.least(F.greatest("rounds", F.lit(0)), F.lit(most_repeats))).cast("int"))
         .select("doc_id", "source", "size", "source_size", "target", "finish", "copies", "turn")
     )
     short = timed.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("short"))
@@ -113,7 +114,7 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
     """The mixed corpus: the columns of ``documents``, each row as often as the mix takes it.
 
     Rows come range-sorted by virtual finish time, so any leading part of the output has the same
-    mix. Documents with an empty or NULL text take no budget and stay. Rows that share a ``doc_id``
+    mix. Documents with an empty or NULL text take no budget and stay, once each. Rows that share a ``doc_id``
     are taken alike.
     """
     sizes = document_sizes(documents)

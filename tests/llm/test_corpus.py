@@ -77,6 +77,12 @@ def test_mixed_rows_keep_all_columns(spark):
     assert mixing.mix_documents(documents.limit(0)).count() == 0
 
 
+def test_documents_without_words_stay_once_in_the_mix(spark):
+    rows = [(i, "a b c", f"s{i % 3}") for i in range(300)] + [(1000 + i, None if i % 2 else " ", f"s{i % 3}") for i in range(60)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r["doc_id"] for r in mixed.where("doc_id >= 1000").collect()) == list(range(1000, 1060))
+
+
 def brute_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     """Set size and smallest linked id of every document, by comparing all pairs that share a shingle."""
     sets = {}
