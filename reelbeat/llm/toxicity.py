@@ -199,10 +199,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 8_000
 
     def scan(texts: list[str]) -> dict[str, object]:
         found = shared.value.scan(texts, WordTable(shared.value.word_score))
-        return {"words": [n for n, _ in found], "best": [sorted((v for *_, v in s), reverse=True)[:50] for _, s in found]}
+        return {"words": [n for n, _ in found], "values": [[v for *_, v in s] for _, s in found]}
 
-    rows = map_texts(sample, "doc_id long, label int, words long, best array<double>", scan, ["doc_id", "label"]).toPandas()
-    scanned = [(int(n), [(0, 0, v) for v in best]) for n, best in zip(rows["words"], rows["best"], strict=True)]
+    rows = map_texts(sample, "doc_id long, label int, words long, values array<double>", scan, ["doc_id", "label"]).toPandas()
+    scanned = [(int(n), [(0, 0, v) for v in values]) for n, values in zip(rows["words"], rows["values"], strict=True)]
     calibrate(model, scanned, rows["label"].to_numpy(), counts)
     return model
 

@@ -93,3 +93,16 @@ def test_segments_match_their_definition():
 
 def test_cut_splits_the_classes():
     assert f1_cut(np.array([1.0, 2, 3, 4]), np.array([0, 0, 1, 1])) == 2.5
+
+
+def test_toxicity_is_calibrated_on_all_segments(spark, monkeypatch):
+    # Made-up texts: "vile" stands for a toxic word, far enough apart for 70 segments.
+    texts = [(i, ("vile " + f"c{i} " * 60) * 70 if i % 2 else f"w{i} fine w{i}") for i in range(120)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    seen = []
+    monkeypatch.setattr(toxicity, "calibrate", lambda model, scanned, labels, counts: seen.extend(scanned))
+    model = toxicity.fit_toxicity(documents, labels)
+    scored = model.scan([t for _, t in texts], WordTable(model.word_score))
+    assert sorted((n, len(found)) for n, found in seen) == sorted((n, len(found)) for n, found in scored)
+    assert max(len(found) for _, found in seen) >= 70
