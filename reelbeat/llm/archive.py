@@ -1,7 +1,7 @@
 """Web archive (WARC) files: writing, reading, and assembling the records of one capture.
 
-A record names the others of its transaction by ``WARC-Concurrent-To``. Captures whose payload was
-stored before are written as ``revisit`` records that refer to the stored one.
+A record names others of its transaction by ``WARC-Concurrent-To``, which it can hold several times.
+Captures whose payload was stored before are written as ``revisit`` records that refer to the stored one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbeat.operators.graph import connected_components
+
 CRLF = "\r\n"
 END = "\r\n\r\n"
 GZIP_START = b"\x1f\x8b"
@@ -22,7 +24,7 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 # Records of one archive file; a file is read by one task.
 FILE_RECORDS = 4_000
 RECORD_SCHEMA = (
-    "record_id string, record_type string, concurrent_to string, refers_to string, uri string, "
+    "record_id string, record_type string, concurrent_to array<string>, refers_to string, uri string, "
     "payload_bytes long, payload_digest string, payload string"
 )
 
@@ -118,7 +120,8 @@ def parse_records(content: bytes, with_payload: bool = True) -> Iterator[tuple]:
     while at < len(content):
         head_end = content.index(b"\r\n\r\n", at)
         lines = content[at:head_end].decode("utf-8", "replace").split(CRLF)
-        named = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+        headers = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines[1:])]
+        named = dict(headers)
         start, size = head_end + 4, int(named["content-length"])
         if start + size > len(content):
             raise ValueError(f"record {named.get('warc-record-id')} is cut short")
@@ -133,7 +136,7 @@ def parse_records(content: bytes, with_payload: bool = True) -> Iterator[tuple]:
         yield (
             named.get("warc-record-id", "").strip("<>"),
             kind,
-            named["warc-concurrent-to"].strip("<>") if "warc-concurrent-to" in named else None,
+            [v.strip("<>") for k, v in headers if k == "warc-concurrent-to"],
             named["warc-refers-to"].strip("<>") if "warc-refers-to" in named else None,
             named.get("warc-target-uri"),
             length,
@@ -159,18 +162,26 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture, request, response, metadata``, the last three nested records.
 
-    Records point at their transaction through ``concurrent_to``, directly or through one other
-    record of it (metadata written for a request). ``response`` holds a revisit where that is what
-    was stored. Parts that are missing are NULL; of repeated parts the smallest record id stays.
+    Records that point at each other through ``concurrent_to``, directly or over others, are one
+    transaction. ``capture`` is the smallest id of those of its records that point at none, or else the
+    smallest id in it. ``response`` holds a revisit where that is what was stored. Parts that are missing
+    are NULL; of repeated parts the smallest record id stays.
     """
-    hops = records.where("concurrent_to is not null").select(F.col("record_id").alias("via"), F.col("concurrent_to").alias("onwards"))
     part = F.struct(*[F.col(c) for c in records.columns])
     kinds = {"request": ["request"], "response": ["response", "revisit"], "metadata": ["metadata"]}
-    pointing = records.where("concurrent_to is not null").join(hops.dropDuplicates(["via"]), F.col("concurrent_to") == F.col("via"), "left")
+    # A record without an id belongs to what it points at.
+    node = F.coalesce(F.when(F.col("record_id") != "", F.col("record_id")), F.get("concurrent_to", F.lit(0)), F.lit(""))
+    linked = records.select(node.alias("src"), F.explode("concurrent_to").alias("dst"))
+    ends = linked.select(F.explode(F.array("src", "dst")).alias("node"))
+    components = connected_components(ends, linked).withColumnRenamed("node", "member")
     return (
-        pointing.withColumn("capture", F.coalesce("onwards", "concurrent_to"))
-        .select(*records.columns, "capture")
-        .unionByName(records.where("concurrent_to is null").withColumn("capture", F.col("record_id")))
-        .groupBy("capture")
-        .agg(*[F.min_by(F.when(F.col("record_type").isin(k), part), F.when(F.col("record_type").isin(k), F.col("record_id"))).alias(n) for n, k in kinds.items()])
+        records.withColumn("node", node)
+        .join(components, F.col("node") == F.col("member"), "left")
+        .withColumn("transaction", F.coalesce("component", "node"))
+        .groupBy("transaction")
+        .agg(
+            F.min(F.when(F.size("concurrent_to") == 0, F.col("record_id"))).alias("root"),
+            *[F.min_by(F.when(F.col("record_type").isin(k), part), F.when(F.col("record_type").isin(k), F.col("record_id"))).alias(n) for n, k in kinds.items()],
+        )
+        .select(F.coalesce("root", "transaction").alias("capture"), *kinds)
     )

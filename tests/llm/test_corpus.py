@@ -243,3 +243,16 @@ def test_archive_round_trip(spark, tmp_path):
         assert row["response"]["payload_bytes"] == len((payload or "").encode())
         assert row["response"]["refers_to"] == (None if latest == i else f"s:{latest}")
         assert latest != i or row["response"]["payload"] == (payload or "")
+
+
+def test_records_with_several_or_mutual_pointers_are_one_capture(spark, tmp_path):
+    links = {
+        ("response", "a1"): [], ("request", "a2"): ["a1"], ("metadata", "a3"): ["other", "a2"], ("metadata", "other"): ["a4"], ("conversion", "a4"): ["a1"],
+        ("response", "b1"): ["b2", "b3"], ("request", "b2"): ["b1", "b3"], ("metadata", "b3"): ["b1", "b2"],
+        ("response", "c1"): [],
+    }
+    heads = ["".join([f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n", *[f"WARC-Concurrent-To: <{to}>\r\n" for to in others]]) for (kind, name), others in links.items()]
+    (tmp_path / "x.warc").write_bytes("".join(f"{head}Content-Length: 0\r\n\r\n\r\n\r\n" for head in heads).encode())
+    rows = archive.assemble_captures(archive.read_archive(spark, str(tmp_path))).collect()
+    found = sorted((r["capture"], *[r[k] and r[k]["record_id"] for k in ("response", "request", "metadata")]) for r in rows)
+    assert found == [("a1", "a1", "a2", "a3"), ("b1", "b1", "b2", "b3"), ("c1", "c1", None, None)]
