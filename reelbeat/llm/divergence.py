@@ -52,8 +52,8 @@ def _language_counts(documents: DataFrame, lang: str, min_docs: int) -> DataFram
     model.save(path)
     vocabulary = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("at", "item")).where("item != ''")
     vectors = model.transform(texts).select("source", F.unwrap_udt("counts").alias("counts"))
-    uses = vectors.select("source", F.explode(F.arrays_zip("counts.indices", "counts.values")).alias("use"))
-    sums = uses.groupBy("source", F.col("use.indices").alias("at")).agg(F.sum("use.values").cast("long").alias("n"))
+    uses = vectors.select("source", F.inline(F.arrays_zip(F.col("counts.indices").alias("at"), F.col("counts.values").alias("n"))))
+    sums = uses.groupBy("source", "at").agg(F.sum("n").cast("long").alias("n"))
     return sums.join(vocabulary, "at").select(F.lit(lang).alias("lang"), "source", "item", "n")
 
 
