@@ -97,21 +97,25 @@ def _induce_singly(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) ->
     counts = np.bincount(text)
     ends = np.cumsum(counts).tolist()
     starts = (np.cumsum(counts) - counts).tolist()
-    letters, kinds, order = text.tolist(), smaller.tolist(), [0] * len(text)
+    # The letter before each suffix if that makes a larger or a smaller suffix, else -1.
+    larger_left = np.append(-1, np.where(smaller, -1, text)[:-1]).tolist()
+    smaller_left = np.append(-1, np.where(smaller, text, -1)[:-1]).tolist()
+    order = [0] * len(text)
     free = ends.copy()
-    for i in reversed(seeds.tolist()):
-        free[letters[i]] -= 1
-        order[free[letters[i]]] = i
+    for i, letter in zip(seeds[::-1].tolist(), text[seeds[::-1]].tolist(), strict=True):
+        free[letter] -= 1
+        order[free[letter]] = i
     for i in order:  # sees what it adds further on
-        if i and not kinds[i - 1]:
-            letter = letters[i - 1]
+        letter = larger_left[i]
+        if letter >= 0:
             order[starts[letter]] = i - 1
             starts[letter] += 1
     for at in range(len(order) - 1, -1, -1):
         i = order[at]
-        if i and kinds[i - 1]:
-            ends[letters[i - 1]] -= 1
-            order[ends[letters[i - 1]]] = i - 1
+        letter = smaller_left[i]
+        if letter >= 0:
+            ends[letter] = place = ends[letter] - 1
+            order[place] = i - 1
     order[0] = len(order) - 1
     return np.array(order)
 
