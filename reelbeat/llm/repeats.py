@@ -192,7 +192,9 @@ def repeated_places(documents: DataFrame, window: int = WINDOW, anchor: int = AN
     """
     found = stored(sections(documents, window, anchor), "sections")
     contents = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("met"), (F.min("content") != F.max("content")).alias("varied"))
-    met = stored(found.join(contents.where("met > 1").drop("met"), "anchor"), "shared_sections")
+    # Stored first: Spark splits the rows of a very frequent anchor only if both sides come straight from a shuffle.
+    contents = stored(contents.where("met > 1").drop("met"), "shared_anchors")
+    met = stored(found.join(contents, "anchor"), "shared_sections")
     kinds = met.where("varied").groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "start", "windows")).alias("at")
     )
