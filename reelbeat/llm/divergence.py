@@ -7,8 +7,6 @@ are added up per source, and the smoothed word shares of two sources are compare
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,16 +35,17 @@ def difference(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def words_of(text: Column) -> Column:
-    """The words of ``text`` in order, A-Z lower-cased; may hold empty strings."""
+def spaced_words(text: Column) -> Column:
+    """The words of ``text`` in order, A-Z lower-cased, with one space between them."""
     plain = F.octet_length(text) == F.char_length(text)
-    return F.when(plain, F.split(F.lower(text), BETWEEN_WORDS)).otherwise(F.transform(F.split(text, BETWEEN_WORDS), lower_ascii))
+    words = F.transform(F.split(text, BETWEEN_WORDS), lower_ascii)
+    return F.when(plain, F.regexp_replace(F.lower(text), BETWEEN_WORDS, " ")).otherwise(F.array_join(words, " "))
 
 
 def _language_counts(documents: DataFrame, lang: str, min_docs: int) -> DataFrame:
     """``lang, source, item, n`` of the documents of one language: uses of each vocabulary word by source."""
     spark = documents.sparkSession
-    texts = documents.where(F.col("lang") == lang).select("source", words_of(F.col("text")).alias("words"))
+    texts = documents.select("source", F.split("words", " ").alias("words"))
     model = CountVectorizer(inputCol="words", outputCol="counts", minDF=min_docs, vocabSize=MAX_VOCABULARY).fit(texts)
     path = work_dir(spark, "vocabulary")
     model.save(path)
@@ -58,10 +57,18 @@ def _language_counts(documents: DataFrame, lang: str, min_docs: int) -> DataFram
 
 
 def word_counts(documents: DataFrame, min_docs: int) -> DataFrame:
-    """``lang, source, item, n`` of words in at least ``min_docs`` documents of their language."""
+    """``lang, source, item, n`` of words in at least ``min_docs`` documents of their language.
+
+    The words are first written into one folder per language, so that each is read only for its own.
+    """
+    spark, path = documents.sparkSession, work_dir(documents.sparkSession, "languages")
     langs = [r["lang"] for r in documents.select("lang").distinct().collect()]
-    none = documents.sparkSession.createDataFrame([], "lang string, source string, item string, n long")
-    return reduce(DataFrame.unionByName, (_language_counts(documents, lang, min_docs) for lang in sorted(langs)), none)
+    documents.select("source", spaced_words(F.col("text")).alias("words"), F.hex(F.concat(F.lit("="), "lang")).alias("folder")).write.partitionBy("folder").parquet(path)
+    found = spark.createDataFrame([], "lang string, source string, item string, n long")
+    for lang in sorted(langs):
+        texts = spark.read.schema("source string, words string").parquet(f"{path}/folder={f'={lang}'.encode().hex().upper()}")
+        found = found.unionByName(_language_counts(texts, lang, min_docs))
+    return found
 
 
 def _pair_values(groups: DataFrame, counts: DataFrame) -> DataFrame:
