@@ -1,6 +1,6 @@
 """Tokenizing a corpus into compressed files of token ids, and reading them back.
 
-A file row is one block of whole documents in ascending ``doc_id`` order: their ids, coded by
+A file row is one block of whole documents, by default in ascending ``doc_id`` order: their ids, coded by
 :mod:`reelbeat.llm.idcoder` and closed by an end id each, with the ``doc_id`` and length of every
 document. Blocks are independent, so any of them can be read, checked or written again alone.
 """
@@ -44,7 +44,7 @@ class PieceTable(dict):
     holds ``limit`` pieces.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
         self.reset()
@@ -95,11 +95,14 @@ def piece_table(tokenizer_json: str) -> PieceTable:
     return worker_table(f"pieces {zlib.crc32(tokenizer_json.encode())}", lambda: PieceTable(Tokenizer.from_str(tokenizer_json)))
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, block_ids: int = BLOCK_IDS) -> None:
+def write_tokens(
+    documents: DataFrame, path: str, tokenizer_json: str, block_ids: int = BLOCK_IDS, order: tuple[str, ...] = ("doc_id",)
+) -> None:
     """Write the token ids of all texts to ``path``; NULL and empty texts hold the end id alone.
 
-    Documents are range-partitioned by ``doc_id``, so files and blocks follow each other in that
-    order. A block closes with the document that fills it.
+    Documents are range-partitioned by the columns of ``order``, so files and blocks follow each
+    other in that order. A block closes with the document that fills it. Repeated rows are written
+    as often as they occur.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -123,7 +126,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, block_ids
         if waiting:
             yield close()
 
-    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    places = [F.col(c).alias(f"place{i}") for i, c in enumerate(order)]
+    placed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *places)
+    by_place = [f"place{i}" for i in range(len(order))]
+    ordered = placed.repartitionByRange(*by_place).sortWithinPartitions(*by_place).select("doc_id", "text")
     ordered.mapInPandas(run, BLOCK_SCHEMA).write.parquet(path)
 
 
@@ -165,10 +171,10 @@ def tokenizer_text(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return file.read()
 
 
-def store_tokens(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def store_tokens(documents: DataFrame, tokenizer_folder: str | None = None, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Write ``documents`` as token files in the shared work folder; what the files hold, without the ids."""
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "tokens")
-    write_tokens(documents, path, tokenizer_text(tokenizer_folder))
+    write_tokens(documents, path, tokenizer_text(tokenizer_folder), order=order)
     return read_tokens(spark, path, with_ids=False)
 
 

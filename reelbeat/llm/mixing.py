@@ -124,10 +124,11 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
         F.posexplode(F.array_repeat("finish", F.col("copies"))).alias("round", "finish_time"),
         (F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("round_time"),
     )
+    rows = documents.select(F.col("doc_id").alias("of_id"), F.struct(*(documents[c] for c in documents.columns)).alias("document"))
     return (
-        documents.join(taken, F.col("doc_id") == F.col("mixed_id"))
-        .orderBy(F.col("finish_time") + F.col("round") * F.col("round_time"), "doc_id")
-        .select(*[documents[c] for c in documents.columns])
+        rows.join(taken, F.col("of_id") == F.col("mixed_id"))
+        .orderBy(F.col("finish_time") + F.col("round") * F.col("round_time"), "of_id")
+        .select("document.*")
     )
 
 

@@ -38,6 +38,8 @@ REJECT_SCORE = 0.3
 WORD = re.compile(r"\w+")
 # Lengths of the word beginnings that stand in for unknown words, longest first.
 STEMS = (7, 6, 5, 4)
+# Documents scored together where all columns are kept; bounds the memory of a task.
+PART_ROWS = 500
 # Score of a word that tells nothing; it has to be negative for segments to end.
 DRIFT = -0.25
 
@@ -237,7 +239,8 @@ def keep_clean(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def toxicity(texts: pd.Series) -> pd.Series:
         if not tables:
             tables.append(WordTable(shared.value.word_score))
-        return pd.Series(shared.value.score([t or "" for t in texts], tables[0]))
+        parts = [texts.iloc[at : at + PART_ROWS] for at in range(0, len(texts), PART_ROWS)]
+        return pd.Series(np.concatenate([shared.value.score([t or "" for t in part], tables[0]) for part in parts] or [[]]), dtype=float)
 
     return documents.where(toxicity("text") < REJECT_SCORE)
 
