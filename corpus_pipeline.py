@@ -18,6 +18,10 @@ from reelbeat.llm.toxicity import fit_toxicity, keep_clean
 from reelbeat.tables import load
 
 
+# The order in which rows were written to the files that a stage reads.
+FILE_ORDER = ("_metadata.file_name", "_metadata.row_index")
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but for the given ``doc_id`` values, whose stored size decides how they are joined."""
     gone = stored(ids.select(F.col("doc_id").alias("gone_id")).distinct(), "gone")
@@ -45,8 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list their documents."""
-    return store_tokens(docs)
+    """Write the token files in the order of the mixed files and list their documents."""
+    return store_tokens(docs, order=FILE_ORDER)
 
 
 STAGES = [
