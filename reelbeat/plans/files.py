@@ -13,7 +13,7 @@ from reelbeat import schemas, tables
 from reelbeat.operators import ratings as rating_ops
 from reelbeat.operators import tracks as track_ops
 from reelbeat.session import work_dir
-from reelbeat.sources import formats
+from reelbeat.sources import formats, track_lines
 
 
 def read_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,14 @@ def invalid_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "invalid_rating_rows")
     rating_ops.split_ratings(tables.ratings(spark, data_dir), f"{root}/quarantine", f"{root}/clean")
     return formats.read_parquet(spark, f"{root}/quarantine")
+
+
+def update_track_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tracks with the delivered lines merged in, written as a new table and read back.
+
+    Lines that cannot be merged go to a quarantine table beside it.
+    """
+    root, lines = work_dir(spark, "update_track_catalogue"), tables.track_lines(spark, data_dir)
+    formats.write_parquet(track_lines.merge_delivery(tables.tracks(spark, data_dir), lines), f"{root}/tracks")
+    formats.write_parquet(track_lines.unmergeable_lines(lines), f"{root}/quarantine")
+    return formats.read_parquet(spark, f"{root}/tracks")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbeat import tables
-from reelbeat.operators import catalogue, ratings, recommend, sessions, sketches, tags
+from reelbeat.operators import audience, catalogue, ratings, recommend, sessions, sketches, tags
 
 
 def extract_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +162,15 @@ def user_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.rating_sessions(tables.ratings(spark, data_dir))
+
+
+def also_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.also_rated_films(tables.ratings(spark, data_dir))
+
+
+def user_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.user_retention_by_cohort(tables.ratings(spark, data_dir))
+
+
+def user_genre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.user_genre_drift(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))

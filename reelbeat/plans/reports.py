@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbeat import schemas, tables
-from reelbeat.operators import catalogue, ratings, recommend, tags, tracks
+from reelbeat.operators import audience, catalogue, ratings, recommend, tags, tracks
 from reelbeat.session import build_session, checkpoint_root, work_dir
 from reelbeat.sources import activity, formats, track_lines
 
@@ -196,6 +196,21 @@ def run_export_activity(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     return {"activity": f"{out_dir}/activity"}
 
 
+def taste_profile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, how well earlier ratings predict later preferences; written with the overall accuracy."""
+    root = work_dir(spark, "taste_profile_backtest")
+    run_taste_profile_backtest(spark, data_dir, root)
+    return formats.read_parquet(spark, f"{root}/users")
+
+
+def run_taste_profile_backtest(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    users = audience.taste_profile_backtest(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
+    formats.write_parquet(users, f"{out_dir}/users")
+    overall = audience.overall_accuracy(formats.read_parquet(spark, f"{out_dir}/users"))
+    formats.write_json(overall, f"{out_dir}/overall")
+    return {**overall.first().asDict(), "users": f"{out_dir}/users"}
+
+
 REPORTS = {
     "activity_genre_report": run_activity_genre_report,
     "clean_track_lines": run_clean_track_lines,
@@ -203,6 +218,7 @@ REPORTS = {
     "favourites_recommendation": run_favourites_recommendation,
     "film_catalogue_report": run_film_catalogue_report,
     "ingest_raw_tracks": run_ingest_raw_tracks,
+    "taste_profile_backtest": run_taste_profile_backtest,
     "track_feature_report": run_track_feature_report,
     "track_lines_artist_report": run_track_lines_artist_report,
 }

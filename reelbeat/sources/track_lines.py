@@ -24,6 +24,8 @@ from reelbeat.session import checkpoint_root
 
 HEADER_FIRST_FIELD = "acousticness"
 LOADED, HEADER, FIELD_COUNT, BAD_VALUE = "loaded", "header", "field_count", "bad_value"
+# Why a loaded record cannot enter the catalogue.
+NO_ID = "no_id"
 
 
 def _typed(value, data_type):
@@ -144,3 +146,23 @@ def ingest_track_lines(lines: DataFrame, tracks_path: str, quarantine_path: str)
         "loaded": counts.get(LOADED, 0),
         "rejected": counts.get(FIELD_COUNT, 0) + counts.get(BAD_VALUE, 0),
     }
+
+
+def merge_delivery(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
+    """The track catalogue with the records of delivered raw lines: one row per track id.
+
+    A delivered record replaces the stored one as a whole, NULL fields included; of several records
+    of one id the last line counts. Merging the same delivery again changes nothing.
+    """
+    record = F.struct(*TRACK_COLUMNS).alias("record")
+    stored = catalogue.select(F.lit(-1).cast("long").alias("line_no"), record)
+    delivered = load_tracks(lines).where("id is not null").select(F.col("line_no").cast("long").alias("line_no"), record)
+    newest = stored.unionByName(delivered).groupBy("record.id").agg(F.max_by("record", "line_no").alias("record"))
+    return newest.select("record.*")
+
+
+def unmergeable_lines(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`merge_delivery` leaves out: ``line_no, line, reason``; the header is no record."""
+    parsed = parse_track_lines(lines)
+    nameless = parsed.where((F.col("status") == LOADED) & F.col("id").isNull()).select("line_no", "line", F.lit(NO_ID).alias("reason"))
+    return rejected_lines(parsed).unionByName(nameless)
