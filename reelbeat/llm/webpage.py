@@ -11,6 +11,7 @@ as words can mislead, they are taken in where they hold nearly all there is to r
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbeat.tables import load
 
 # Elements whose text is never part of an article.
-DROPPED = frozenset("script style noscript template head title nav footer aside form button select option textarea input iframe svg object dialog menu".split())
+DROPPED = frozenset("script style noscript template head title nav footer aside button select option textarea input iframe svg object dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that start a new block of text; all others run on within a line.
 BLOCKS = frozenset(
@@ -38,6 +39,8 @@ ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story
 # A name made of article words only, and one that tells which other parts a page has, as "has-sidebar" and "comments-open".
 ARTICLE_NAME = re.compile(r"(?:article|body|content|entry|main|post|story|text)(?:[_-]+(?:article|body|content|entry|main|post|story|text))*", re.I)
 STATE_NAME = re.compile(r"(?:has|with|no|without)[_-].+|.+[_-](?:open|closed|enabled|disabled)", re.I)
+# Names of parts that hold what readers wrote.
+COMMENTS = re.compile(r"(?:^|[_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[_-])", re.I)
 # How much a part marked as clutter counts against text without such marks.
 CLUTTER_WORTH = 0.05
 CLUTTER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu form".split())
@@ -55,16 +58,23 @@ def marks_clutter(named: str) -> bool:
     return not any(ARTICLE_NAME.fullmatch(n) for n in names) and any(CLUTTER.search(n) and not STATE_NAME.fullmatch(n) for n in names)
 
 
+def holds_comments(named: str) -> bool:
+    """Whether class and id words say that an element holds readers' comments."""
+    return marks_clutter(named) and any(COMMENTS.search(n) and not STATE_NAME.fullmatch(n) for n in named.split())
+
+
 class Node:
     """An element; ``doubt`` is the number of elements marked as clutter that it lies in or is."""
 
-    __slots__ = ("tag", "parent", "depth", "skip", "wanted", "doubt", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "depth", "skip", "wanted", "doubt", "in_link", "in_article", "points", "length", "linked", "kept")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool, wanted: bool, clutter: bool = False):
         self.tag, self.parent, self.skip, self.wanted = tag, parent, skip, wanted
         self.depth = parent.depth + 1 if parent else 0
         self.doubt = (parent.doubt if parent else 0) + clutter
-        self.points, self.length, self.linked = 0.0, 0, 0
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        self.points, self.length, self.linked, self.kept = 0.0, 0, 0, False
 
 
 class Block(NamedTuple):
@@ -82,6 +92,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.here = self.root = Node("", None, False, False)
         self.nodes = [self.root]
+        self.open: Counter[str] = Counter()
         self.blocks: list[Block] = []
         # Of the open block, by doubt: the element it belongs to, its texts, and how much of them lies in links.
         self.parts: dict[int, tuple[Node, list[str], list[int]]] = {}
@@ -95,13 +106,16 @@ class PageTree(HTMLParser):
 
     def close_to(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """Close the nearest open ``tag``, unless one of ``within`` is open inside which it lies."""
+        if not self.open[tag]:
+            return
         node = self.here
-        while node.parent and node.tag != tag:
+        while node.tag != tag:
             if node.tag in within:
                 return
             node = node.parent
-        if node.parent:
-            self.here = node.parent
+        while self.here is not node.parent:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -115,16 +129,13 @@ class PageTree(HTMLParser):
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")} if attrs else {}
         named = f"{given.get('class', '')} {given.get('id', '')}"
         around = tag in DROPPED or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role", "") in CLUTTER_ROLES
-        around |= tag == "header" and not any(n in ("article", "main") for n in self.open_tags())
-        clutter = tag not in ("html", "body", "article", "main") and marks_clutter(named)
+        around |= tag == "header" and not self.here.in_article
+        # Some pages lie in one form as a whole, so a form is only doubted.
+        clutter = tag == "form" or (tag not in ("html", "body", "article", "main") and marks_clutter(named))
+        around |= clutter and holds_comments(named)
         self.here = Node(tag, self.here, self.here.skip or around, tag in ("article", "main") or bool(ARTICLE.search(named)), clutter)
         self.nodes.append(self.here)
-
-    def open_tags(self) -> Iterator[str]:
-        node: Node | None = self.here
-        while node:
-            yield node.tag
-            node = node.parent
+        self.open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -143,7 +154,7 @@ class PageTree(HTMLParser):
             self.parts[doubt] = (owner, [], [])
         _, parts, links = self.parts[doubt]
         parts.append(data)
-        if any(t == "a" for t in self.open_tags()):
+        if self.here.in_link:
             links.append(len(data.strip()))
 
 
@@ -162,12 +173,9 @@ def best_container(nodes: list[Node], blocks: list[Block]) -> Node:
     for node in nodes:
         node.points, node.length, node.linked = 0.0, 0, 0
     for block in blocks:
-        node: Node | None = block.owner
-        while node:
-            node.length += len(block.text)
-            node.linked += block.linked
-            node = node.parent
         node = block.owner
+        node.length += len(block.text)
+        node.linked += block.linked
         if node.parent and node.tag in ("p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"):
             node = node.parent
         for share in (1.0, 0.5, 1 / 3, 0.25):
@@ -175,6 +183,10 @@ def best_container(nodes: list[Node], blocks: list[Block]) -> Node:
             if not node.parent:
                 break
             node = node.parent
+    for node in reversed(nodes):  # elements come after those they lie in
+        if node.parent:
+            node.parent.length += node.length
+            node.parent.linked += node.linked
     return max((n for n in nodes if n.length), key=lambda n: (appeal(n), -n.depth))
 
 
@@ -187,21 +199,14 @@ def article_lines(nodes: list[Node], blocks: list[Block]) -> tuple[list[str], fl
         outer = outer.parent
         if outer.tag in ("article", "main"):
             best = outer
-    kept = {id(best)}
     for node in nodes:
+        node.kept = node is best or (node.parent is not None and node.parent.kept)
         if node.parent is best.parent and node is not best and node.length and (not node.parent or node.doubt == node.parent.doubt):
             density = node.linked / node.length
             alike = worth(node) >= 0.2 * worth(best) and node.tag == best.tag
             prose = node.tag == "p" and density < 0.25 and (node.length > 80 or density == 0)
-            if density < 0.5 and (alike or prose):
-                kept.add(id(node))
-    lines = []
-    for block in blocks:
-        node: Node | None = block.owner
-        while node and id(node) not in kept:
-            node = node.parent
-        if node:
-            lines.append(block.text)
+            node.kept |= density < 0.5 and (alike or prose)
+    lines = [block.text for block in blocks if block.owner.kept]
     return lines, found
 
 
