@@ -27,6 +27,8 @@ RECORD_SCHEMA = (
     "record_id string, record_type string, concurrent_to array<string>, refers_to string, uri string, "
     "payload_bytes long, payload_digest string, payload string"
 )
+# Says that a revisit record stands for a stored payload with the same digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -45,6 +47,7 @@ def mark_revisits(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of captures with equal payloads of at least ``least_bytes``, the one with the largest id is the
     ``response``; the others are ``revisit`` records that refer to it. Digests are counted before
     the shuffle and only repeated ones are joined back, so one very common payload is no hot group.
+    NULL payloads are read as empty.
     """
     payload = F.coalesce(F.col("payload"), F.lit(""))
     marked = captures.withColumns(
@@ -63,17 +66,29 @@ def mark_revisits(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
         .join(repeated, (F.col("payload_digest") == F.col("digest")) & (F.col("capture_id") != F.col("stored")))
         .select(F.col("capture_id").alias("again"), "stored")
     )
-    return marked.join(revisits, F.col("capture_id") == F.col("again"), "left").select(
+    return marked.join(revisits, marked["capture_id"] == revisits["again"], "left").select(
         *[marked[c] for c in marked.columns],
-        F.when(F.col("stored").isNull(), F.lit("response")).otherwise(F.lit("revisit")).alias("record_type"),
-        F.col("stored").alias("refers_to"),
+        F.when(revisits["stored"].isNull(), F.lit("response")).otherwise(F.lit("revisit")).alias("record_type"),
+        revisits["stored"].alias("refers_to"),
     )
 
 
 def record_text(
-    record_type: Column, record_id: Column, uri: Column, block: Column, concurrent_to: Column, refers_to: Column, digest: Column
+    record_type: Column,
+    record_id: Column,
+    uri: Column,
+    block: Column,
+    concurrent_to: Column,
+    refers_to: Column,
+    digest: Column,
+    captured_at: Column | None = None,
 ) -> Column:
-    """One WARC record without the two line breaks that end it; NULL header values are left out."""
+    """One WARC record without the two line breaks that end it; NULL header values are left out.
+
+    ``captured_at`` is a timestamp, by default the time of writing.
+    """
+    seconds = F.unix_seconds(F.current_timestamp() if captured_at is None else captured_at)
+    utc = F.date_format(F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
     def header(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(CRLF)), F.lit(""))
@@ -85,9 +100,11 @@ def record_text(
         F.lit(f"WARC/1.1{CRLF}"),
         header("WARC-Type", record_type),
         header("WARC-Record-ID", bracketed(record_id)),
+        header("WARC-Date", utc),
         header("WARC-Target-URI", F.regexp_replace(uri, r"[\r\n]+", " ")),
         header("WARC-Concurrent-To", bracketed(concurrent_to)),
         header("WARC-Refers-To", bracketed(refers_to)),
+        header("WARC-Profile", F.when(record_type == "revisit", F.lit(SAME_PAYLOAD))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
         header("Content-Length", F.octet_length(block).cast("string")),
         F.lit(CRLF),
