@@ -8,6 +8,7 @@ left the next shorter length is tried. Scores add up over the text.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from reelbeat.llm.common import WordTable, id_fold, map_texts
 from reelbeat.tables import load
 
+# Number signs that count as word characters, such as fractions and Roman numerals.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
 # Runs of letters of any alphabet.
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(rf"[^\W\d_{re.escape(NUMBER_SIGNS)}]+")
 RUNS = (4, 3, 2, 1)
 UNKNOWN = "und"
 
@@ -138,4 +141,4 @@ def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of all documents, learned from four of five folds."""
     documents = load(spark, data_dir, "documents")
     model = fit_language(documents.where(id_fold("doc_id", 5) != 0))
-    return identify(documents, model).withColumn("held_out", id_fold("doc_id", 5) == 0)
+    return identify(documents, model).select("doc_id", (id_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")

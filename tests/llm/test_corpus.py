@@ -256,3 +256,26 @@ def test_records_with_several_or_mutual_pointers_are_one_capture(spark, tmp_path
     rows = archive.assemble_captures(archive.read_archive(spark, str(tmp_path))).collect()
     found = sorted((r["capture"], *[r[k] and r[k]["record_id"] for k in ("response", "request", "metadata")]) for r in rows)
     assert found == [("a1", "a1", "a2", "a3"), ("b1", "b1", "b2", "b3"), ("c1", "c1", None, None)]
+
+
+@pytest.mark.parametrize("comments", [5, 40, 500])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_comments_never_replace_the_article(tag, comments):
+    prose = "One, two, three, and so on, up to a whole paragraph of prose."
+    told = f"<div class='comments'>{f'<div><p>No, never, {prose}</p></div>' * comments}</div>"
+    assert webpage.main_text(f"<body><{tag}><h1>Title</h1><p>{prose}</p><p>{prose}</p></{tag}>{told}</body>") == f"Title\n{prose}\n{prose}"
+
+
+def test_page_inside_one_form_and_deep_nesting():
+    assert webpage.main_text("<body><form><div><p>One, two.</p><p>Three.</p></div><input><select><option>x</select></form>") == "One, two.\nThree."
+    assert len(webpage.main_text("<div>x</i>" * 50_000)) >= 1
+
+
+def test_archive_records_have_all_required_headers(spark):
+    captures = spark.createDataFrame([(1, "same", 0, 0), (2, "same", 0, 0), (3, None, 0, 0)], "capture_id long, payload string, stored int, again int")
+    marked = archive.mark_revisits(captures)
+    none = F.lit(None).cast("string")
+    record = archive.record_text(F.col("record_type"), F.lit("urn:x"), F.lit("u"), F.lit("block"), none, none, none, F.timestamp_seconds(F.lit(86_399)))
+    found = {r["capture_id"]: r["record"] for r in marked.select("capture_id", record.alias("record")).collect()}
+    assert all("\r\nWARC-Date: 1970-01-01T23:59:59Z\r\n" in r for r in found.values())
+    assert [i for i, r in found.items() if f"WARC-Profile: {archive.SAME_PAYLOAD}\r\n" in r] == [1]

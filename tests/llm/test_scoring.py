@@ -106,3 +106,7 @@ def test_toxicity_is_calibrated_on_all_segments(spark, monkeypatch):
     scored = model.scan([t for _, t in texts], WordTable(model.word_score))
     assert sorted((n, len(found)) for n, found in seen) == sorted((n, len(found)) for n, found in scored)
     assert max(len(found) for _, found in seen) >= 70
+
+
+def test_number_signs_are_no_letters():
+    assert language.WORD.findall("½ ² Ⅷ 12 x² naïve 日本 ١٢ _a") == ["x", "naïve", "日本", "a"]
