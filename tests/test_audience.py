@@ -178,3 +178,15 @@ def test_typed_activity_records(spark):
     typed = activity.type_activity(spark.createDataFrame(raw, schemas.ACTIVITY)).collect()
     assert [(r["year"], r["genres"], r["rating"]) for r in typed] == [("1995", ["Crime", "Drama"], 4.0), ("", None, None), ("", [""], None)]
     assert [r["title"] for r in typed] == [r[2] for r in raw] and typed[0]["timestampTag"] == "t2"
+
+
+def test_recommendation_lists_are_full(spark):
+    """Every user with enough unseen catalogue films gets a full list, whatever else they rated."""
+    from reelbeat.operators import models
+
+    draw = random.Random(9)
+    rated = [(str(u), str(m), str(draw.randint(1, 5))) for u in range(12) for m in draw.sample(range(60), 15)]
+    ratings = spark.createDataFrame(rated, "userId string, movieId string, rating string")
+    catalogue = spark.createDataFrame([(str(m), "t") for m in range(30)], "movieId string, title string")
+    found = Counter(r["userId"] for r in models.collaborative_recommendations(ratings, catalogue, n=5).collect())
+    assert found == {str(u): 5 for u in range(12)}
