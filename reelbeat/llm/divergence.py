@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbeat.llm.common import stored
-from reelbeat.llm.spelling import lower_ascii
+from reelbeat.llm.spelling import LOWER, UPPER
 from reelbeat.session import work_dir
 from reelbeat.tables import load
 
 # Words end at ASCII characters that are no letters; all other characters belong to them.
-BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = "".join(c for c in map(chr, range(128)) if not c.isalpha())
 MAX_VOCABULARY = 2**31 - 1
 TOP_WORDS = 10
 
@@ -36,10 +36,8 @@ def difference(p: Column, q: Column) -> Column:
 
 
 def spaced_words(text: Column) -> Column:
-    """The words of ``text`` in order, A-Z lower-cased, with one space between them."""
-    plain = F.octet_length(text) == F.char_length(text)
-    words = F.transform(F.split(text, BETWEEN_WORDS), lower_ascii)
-    return F.when(plain, F.regexp_replace(F.lower(text), BETWEEN_WORDS, " ")).otherwise(F.array_join(words, " "))
+    """The words of ``text`` in order, A-Z lower-cased, with one or more spaces between them."""
+    return F.translate(text, BETWEEN_WORDS + UPPER, " " * len(BETWEEN_WORDS) + LOWER)
 
 
 def _language_counts(documents: DataFrame, lang: str, min_docs: int) -> DataFrame:
