@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbeat import tables
-from reelbeat.operators import audience, catalogue, ratings, recommend, sessions, sketches, tags
+from reelbeat.operators import audience, catalogue, ratings, recommend, sessions, shifts, sketches, tags
 
 
 def extract_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +174,11 @@ def user_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.user_genre_drift(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
+
+
+def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tags.tag_rules(tables.tags(spark, data_dir))
+
+
+def film_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.film_rating_shifts(tables.ratings(spark, data_dir))

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 from reelbeat import schemas, tables
-from reelbeat.operators import audience, tracks
+from reelbeat.operators import audience, models, shifts, tags, tracks
 from reelbeat.sources import activity, track_lines
 
 GENRES = {"1": "Drama|War", "2": "Drama|Drama|Comedy", "3": "Comedy", "4": None, "5": "War", "6": "", "7": "Drama"}
@@ -182,11 +182,58 @@ def test_typed_activity_records(spark):
 
 def test_recommendation_lists_are_full(spark):
     """Every user with enough unseen catalogue films gets a full list, whatever else they rated."""
-    from reelbeat.operators import models
-
     draw = random.Random(9)
     rated = [(str(u), str(m), str(draw.randint(1, 5))) for u in range(12) for m in draw.sample(range(60), 15)]
     ratings = spark.createDataFrame(rated, "userId string, movieId string, rating string")
     catalogue = spark.createDataFrame([(str(m), "t") for m in range(30)], "movieId string, title string")
     found = Counter(r["userId"] for r in models.collaborative_recommendations(ratings, catalogue, n=5).collect())
     assert found == {str(u): 5 for u in range(12)}
+
+
+def test_rating_shifts(spark):
+    draw = random.Random(6)
+    rows = []
+    for film in range(12):
+        months = sorted(draw.sample(range(24_100, 24_130), draw.randint(1, 9)))
+        for at, month in enumerate(months):
+            level = [1.0, 4.5, 4.5, 2.0][(at // 3 + film) % 4]
+            rows += [(str(film), str(level + draw.choice([0, 0.5])), f"{month // 12}-{month % 12 + 1:02d}-05 00:00:00") for _ in range(draw.randint(1, 6))]
+    by_month = defaultdict(lambda: defaultdict(list))
+    for film, value, time in rows:
+        by_month[film][time[:7]].append(float(value))
+    expected = set()
+    for film, months in by_month.items():
+        names = sorted(months)
+        options = []
+        for n in range(len(names)):
+            for cuts in combinations(range(1, len(names)), n):
+                parts = [[v for m in names[a:b] for v in months[m]] for a, b in zip((0, *cuts), (*cuts, len(names)), strict=True)]
+                options.append((round(sum(np.var(p) * len(p) for p in parts) + 2.0 * len(parts), 8), len(parts), cuts, parts))
+        _, _, cuts, parts = min(options)
+        spans = list(zip((0, *cuts), (*cuts, len(names)), strict=True))
+        expected |= {(film, i, names[a], names[b - 1], len(p), round(sum(p) / len(p), 9)) for i, ((a, b), p) in enumerate(zip(spans, parts, strict=True), 1)}
+    rated = spark.createDataFrame([*rows, ("0", "n/a", rows[0][2]), (None, "5", rows[0][2])], "movieId string, rating string, timestamp string")
+    found = {(*tuple(r)[:5], round(r["avg_rating"], 9)) for r in shifts.film_rating_shifts(rated, penalty=2.0).collect()}
+    assert found == expected and len(found) > 12
+
+
+def test_tag_rules(spark):
+    draw = random.Random(7)
+    carried = {str(f): {t for t in "abcdefg" if draw.random() < (0.7 if t < "d" else 0.3)} for f in range(50)}
+    rows = [(f, draw.choice([t, f" {t.upper()}"])) for f, tags_of in carried.items() for t in tags_of for _ in range(2)]
+    with_tags = [c for c in carried.values() if c]
+
+    def films(*wanted: str) -> int:
+        return sum(set(wanted) <= c for c in with_tags)
+
+    expected = {}
+    for size in (1, 2):
+        for if_tags in combinations("abcdefg", size):
+            for then in set("abcdefg") - set(if_tags):
+                n = films(*if_tags, then)
+                if n and n >= 0.1 * len(with_tags) and n >= 0.5 * films(*if_tags):
+                    sure = n / films(*if_tags)
+                    expected[if_tags, then] = (n, pytest.approx(sure), pytest.approx(sure * len(with_tags) / films(then)))
+    tagged = spark.createDataFrame([*rows, ("1", None), ("1", " "), (None, "a")], "movieId string, tag string")
+    found = tags.tag_rules(tagged, min_share=0.1).collect()
+    assert len(found) == len(expected) and {(tuple(r["if_tags"]), r["then_tag"]): tuple(r)[2:] for r in found} == expected
