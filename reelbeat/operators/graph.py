@@ -1,4 +1,5 @@
-"""Connected components of large graphs with DataFrame joins, and the artist collaboration graph.
+"""Connected components of large graphs with DataFrame joins, and the artist collaboration graph:
+its communities and the influence of each artist.
 
 Components are found by alternating two steps that rewire edges towards smaller nodes. The large
 step links every larger neighbour of a node to the smallest node around it, the small step links
@@ -10,11 +11,14 @@ short and a lost executor only repeats one round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbeat.functions import artist_names
-from reelbeat.session import checkpoint_root
+from reelbeat.operators.tracks import dedupe_tracks
+from reelbeat.session import checkpoint_root, work_dir
 
 
 def _rewire(links: DataFrame) -> DataFrame:
@@ -74,3 +78,61 @@ def artist_collaboration_components(tracks: DataFrame) -> DataFrame:
     comps = connected_components(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("node").alias("artist"), "component", "size")
+
+
+def _shared_tracks(tracks: DataFrame) -> DataFrame:
+    """``artist, partner, shared``: tracks that credit both names, for every ordered pair of names.
+
+    Tracks with the same names are counted before their names are paired.
+    """
+    credits = dedupe_tracks(tracks).select(F.array_sort(F.array_distinct(artist_names("artists"))).alias("names"))
+    groups = credits.where(F.size("names") > 1).groupBy("names").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        groups.select("names", "n", F.explode("names").alias("artist"))
+        .select("artist", F.explode("names").alias("partner"), "n")
+        .where("artist != partner")
+        .groupBy("artist", "partner")
+        .agg(F.sum("n").alias("shared"))
+    )
+
+
+def artist_influence(tracks: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Standing of each artist in the collaboration network: ``artist, influence, partners``.
+
+    Every artist passes the share ``passed_on`` of their influence to their partners, by the number of
+    shared tracks; the rest is spread evenly. Influences add up to 1. Artists who only work alone have
+    no row.
+
+    Collaboration works both ways, so each step can be aimed past its plain result by a known factor
+    (Chebyshev's method): some 40 steps reach the tolerance where plain repetition takes about 130.
+    Each step's result is written to the shared folder, so a lost executor only repeats one step.
+    """
+    spark, root = tracks.sparkSession, work_dir(tracks.sparkSession, "artist_influence")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    shared = kept(_shared_tracks(tracks), "shared")
+    artists = kept(shared.groupBy("artist").agg(F.sum("shared").alias("all"), F.count(F.lit(1)).alias("partners")), "artists")
+    total = artists.count()
+    if total == 0:
+        return artists.select("artist", F.lit(0.0).alias("influence"), "partners")
+    givers = artists.select(F.col("artist").alias("partner"), "all")
+    links = kept(shared.join(givers, "partner").select("artist", "partner", (passed_on * F.col("shared") / F.col("all")).alias("share")), "links")
+
+    state = artists.select("artist", F.lit(1.0 / total).alias("now"), F.lit(0.0).alias("before"))
+    shrink = passed_on / (1 + math.sqrt(1 - passed_on**2))
+    aim = 1.0
+    for step in range(math.ceil(math.log(tolerance / 2) / math.log(shrink))):
+        if step:
+            aim = 1 / (1 - passed_on**2 * aim / (2 if step == 1 else 4))
+        given = links.join(state.select(F.col("artist").alias("partner"), "now"), "partner").select(
+            "artist", (F.col("share") * F.col("now")).alias("received")
+        )
+        both = state.unionByName(given, allowMissingColumns=True).groupBy("artist").agg(
+            F.coalesce(F.sum("received"), F.lit(0.0)).alias("received"), F.max("now").alias("now"), F.max("before").alias("before")
+        )
+        plain = F.col("received") + (1 - passed_on) / total
+        state = kept(both.select("artist", (aim * (plain - F.col("before")) + F.col("before")).alias("next"), "now").toDF("artist", "now", "before"), f"step{step}")
+    return state.join(artists, "artist").select("artist", F.col("now").alias("influence"), "partners")

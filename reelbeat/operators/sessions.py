@@ -17,19 +17,14 @@ from reelbeat.functions import event_time, utc_date
 SESSION_GAP_MINUTES = 30
 
 
-def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session: ``userId, session_start, session_end, ratings, films``.
+def with_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """``events`` (``userId``, ``t`` and others, neither NULL) with ``secs`` and ``session``.
 
-    Rows need a user and a time. A session continues while each next row's time is at most
-    ``gap_minutes`` after the previous row's; ``films`` counts distinct non-NULL films.
+    ``secs`` is the event's time and ``session`` the time its session started, in epoch seconds. A
+    session continues while each next event's time is at most ``gap_minutes`` after the previous one's.
     """
     gap = gap_minutes * 60
-    rows = (
-        ratings.select("userId", "movieId", event_time("timestamp").alias("t"))
-        .where(F.col("userId").isNotNull() & F.col("t").isNotNull())
-        .withColumn("secs", F.unix_seconds("t"))
-        .withColumn("day", utc_date("t"))
-    )
+    rows = events.withColumn("secs", F.unix_seconds("t")).withColumn("day", utc_date("t"))
     in_day = Window.partitionBy("userId", "day").orderBy("secs")
     rows = rows.withColumn("prev", F.lag("secs").over(in_day))
 
@@ -52,12 +47,47 @@ def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         "carried",
         F.max("last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
     ).select("userId", "day", "carried")
-    sessions = starts.join(carried, ["userId", "day"]).withColumn(
-        "session", F.coalesce("day_start", "carried")
+    return starts.join(carried, ["userId", "day"]).select(
+        *events.columns, "secs", F.coalesce("day_start", "carried").alias("session")
     )
-    return sessions.groupBy("userId", "session").agg(
+
+
+def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per session: ``userId, session_start, session_end, ratings, films``.
+
+    Rows need a user and a time; ``films`` counts distinct non-NULL films.
+    """
+    rows = ratings.select("userId", "movieId", event_time("timestamp").alias("t")).where(
+        F.col("userId").isNotNull() & F.col("t").isNotNull()
+    )
+    return with_sessions(rows, gap_minutes).groupBy("userId", "session").agg(
         F.timestamp_seconds(F.min("secs")).alias("session_start"),
         F.timestamp_seconds(F.max("secs")).alias("session_end"),
         F.count(F.lit(1)).alias("ratings"),
         F.countDistinct("movieId").alias("films"),
     ).drop("session")
+
+
+def join_sessions(parts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Whole sessions from parts found apart, in any order: ``userId, session_start, session_end, ratings, tags, films``.
+
+    ``parts`` has one row per film of a part: ``userId, session, movieId, last, ratings, tags``. Parts that
+    overlap, or lie at most the gap apart, are one session. The window over a user's parts sees one row
+    per part, and parts of one origin lie more than the gap apart, so their number is bounded by time.
+    """
+    spans = parts.groupBy("userId", "session").agg(F.max("last").alias("end"))
+    order = Window.partitionBy("userId").orderBy("session")
+    spans = spans.withColumn("reached", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.coalesce(F.col("session") - F.col("reached") > gap_minutes * 60, F.lit(True))
+    spans = spans.withColumn("opens", F.when(opens, F.col("session"))).select("userId", "session", F.max("opens").over(order).alias("whole"))
+    return (
+        parts.join(spans, ["userId", "session"])
+        .groupBy("userId", "whole")
+        .agg(
+            F.timestamp_seconds(F.max("last")).alias("session_end"),
+            F.sum("ratings").alias("ratings"),
+            F.sum("tags").alias("tags"),
+            F.countDistinct("movieId").alias("films"),
+        )
+        .select("userId", F.timestamp_seconds("whole").alias("session_start"), "session_end", "ratings", "tags", "films")
+    )

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelbeat.functions import event_time, rating_value, tag_form, utc_date
 from reelbeat.operators.ratings import latest_per_pair, qualifying_ratings
+from reelbeat.operators.sessions import SESSION_GAP_MINUTES, join_sessions, with_sessions
 from reelbeat.sources.track_lines import loaded_tracks, parse_track_lines, rejected_lines
 from reelbeat.streaming import changelog
 from reelbeat.session import checkpoint_root
@@ -142,6 +143,46 @@ def read_latest_ratings(spark: SparkSession, results: str) -> DataFrame:
     return latest_per_pair(log)
 
 
+# ------------------------------------------------------------ user sessions
+
+
+def user_sessions_stream(
+    ratings: DataFrame,
+    tags: DataFrame,
+    results: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+) -> StreamingQuery:
+    """Sessions of rating and tagging, from both streams together, however late events arrive.
+
+    Each micro-batch writes the sessions that its own events form, one row per film; the reader joins
+    those that belong together. Old sessions are never held in memory or rewritten, so a late event
+    costs no more than another one.
+    """
+
+    def events(rows: DataFrame, rated: int) -> DataFrame:
+        timed = rows.select("userId", "movieId", event_time("timestamp").alias("t"), F.lit(rated).alias("rated"))
+        return timed.where(F.col("userId").isNotNull() & F.col("t").isNotNull())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        parts = (
+            with_sessions(batch, gap_minutes)
+            .groupBy("userId", "session", "movieId")
+            .agg(F.max("secs").alias("last"), F.sum("rated").alias("ratings"), F.sum(1 - F.col("rated")).alias("tags"))
+        )
+        changelog.write_batch(parts, results, batch_id)
+        batch.unpersist()
+
+    return _start(events(ratings, 1).unionByName(events(tags, 0)), checkpoint, handle, trigger, mode="append")
+
+
+def read_user_sessions(spark: SparkSession, results: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Current ``userId, session_start, session_end, ratings, tags, films`` for the stream's gap."""
+    return join_sessions(changelog.read_log(spark, results), gap_minutes)
+
+
 # ------------------------------------------------------------ raw track line ingest
 
 
