@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbeat import tables
-from reelbeat.operators import audience, catalogue, ratings, recommend, sessions, shifts, sketches, tags
+from reelbeat.operators import audience, catalogue, ratings, recommend, reviews, sessions, shifts, sketches, tags
 
 
 def extract_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +182,11 @@ def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.film_rating_shifts(tables.ratings(spark, data_dir))
+
+
+def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.tag_sentiment(tables.tags(spark, data_dir), tables.ratings(spark, data_dir))
+
+
+def user_year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.user_year_in_review(tables.ratings(spark, data_dir), tables.tags(spark, data_dir), tables.movies(spark, data_dir))

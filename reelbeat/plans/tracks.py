@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbeat import tables
-from reelbeat.operators import tracks
+from reelbeat.operators import releases, tracks
 from reelbeat.sources import delimited, track_lines
 
 
@@ -99,3 +99,11 @@ def clean_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tracks of the raw lines, without writing anything."""
     return track_lines.load_tracks(tables.track_lines(spark, data_dir))
+
+
+def canonical_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return releases.canonical_tracks(tables.tracks(spark, data_dir))
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return releases.delivery_drift_report(tables.tracks(spark, data_dir), tables.track_lines(spark, data_dir))
