@@ -1,22 +1,25 @@
 """Finding the films meant by mistyped titles, by edit distance and without comparing all pairs.
 
-A typed title is cut into one part more than the mistakes allowed, so at least one part is free of
-mistakes and stands unchanged in the right film's title, moved by no more places than there are
-mistakes. Both sides are joined on such parts, and only titles that share one are compared.
+A title is cut into some parts more than the mistakes allowed. Every mistake touches one part, so most
+parts of the right film's title stand unchanged in the typed one, moved by no more places than there are
+mistakes. Both sides are joined on all the unchanged parts together, and only titles that share them are
+compared. Typed titles without mistakes are looked up first, then those with one mistake, and so on:
+the more mistakes, the more ways to leave parts out, and the fewer titles still to be found.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbeat.functions import strip_space
+from reelbeat.session import checkpoint_root
 
-# Titles of this length and more keep the year, " (1995)", inside their last part: alone it would
-# bring together all films of a year.
-YEAR_LENGTH, LONG_TITLE = 7, 16
+# Parts of a title that stay unchanged whatever the mistakes.
+UNCHANGED = 3
 
 
 def title_form(title: str | Column) -> Column:
@@ -24,48 +27,44 @@ def title_form(title: str | Column) -> Column:
     return F.lower(strip_space(title))
 
 
-def _part_bounds(length: Column, parts: int) -> list[Column]:
-    """Where the parts of a title of ``length`` characters start, and the end of the last one."""
-    cut = F.when(length >= LONG_TITLE, length - YEAR_LENGTH).otherwise(length)
-    return [F.floor(cut * i / parts).cast("int") for i in range(parts)] + [length]
+def _layouts(mistakes: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
+    """All ``(longer, ((part, shift), ...))``: how far each unchanged part can have moved in a typed title
+    that is ``longer`` than the film's by so many characters."""
+    steps = [s for s in product(range(-mistakes, mistakes + 1), repeat=mistakes) if sum(map(abs, s)) <= mistakes]
+    found = set()
+    for changed in combinations(range(mistakes + UNCHANGED), mistakes):
+        kept = [i for i in range(mistakes + UNCHANGED) if i not in changed]
+        for step in steps:
+            found.add((sum(step), tuple((i, sum(s for c, s in zip(changed, step, strict=True) if c < i)) for i in kept)))
+    return sorted(found)
 
 
-def _part(length: Column, number: int, text: Column) -> Column:
-    return F.struct(length.cast("int").alias("length"), F.lit(number).alias("number"), text.alias("text"))
-
-
-def _substring(form: Column, size: Column, place: Column) -> Column:
-    return F.substring(form, place + 1, size)
-
-
-def typed_parts(form: Column, mistakes: int) -> Column:
-    """The parts of a typed title, each with the title's length and its own number."""
-    length = F.length(form)
-    bounds = _part_bounds(length, mistakes + 1)
-    return F.array(*[
-        _part(length, i, F.substring(form, start + 1, end - start)) for i, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False))
+def _with_key(titles: DataFrame, layouts: list[tuple[int, tuple[tuple[int, int], ...]]], mistakes: int) -> DataFrame:
+    """``titles`` (``form``) once per layout, with a hash of the film title's length and of the unchanged parts."""
+    choices = F.array(*[
+        F.struct(F.lit(longer).alias("longer"), F.array(*[F.struct(F.lit(i).alias("part"), F.lit(s).alias("shift")) for i, s in kept]).alias("kept"))
+        for longer, kept in layouts
     ])
+    length = F.length("form") - F.col("layout.longer")
 
+    def text(kept: Column) -> Column:
+        start, end = (F.floor(length * (kept["part"] + i) / (mistakes + UNCHANGED)).cast("int") for i in (0, 1))
+        return F.struct(kept["part"], F.substring("form", start + kept["shift"] + 1, end - start))
 
-def catalogue_parts(form: Column, mistakes: int) -> Column:
-    """Every part that a typed title can share unchanged with this one.
+    laid = titles.select("form", F.explode(choices).alias("layout")).where(length >= 0)
+    return laid.select("form", F.xxhash64(length, F.transform("layout.kept", text)).alias("key")).distinct()
 
-    With part ``i`` the first unchanged one, at most ``i`` mistakes lie before it and the others behind
-    it, which bounds how far it has moved from either end.
-    """
-    own = F.length(form)
-    found = []
-    for longer in range(-mistakes, mistakes + 1):
-        length = own - longer
-        bounds = _part_bounds(length, mistakes + 1)
-        for i, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
-            behind, size = mistakes - i, end - start
-            first = F.greatest(F.lit(0), start + max(-i, longer - behind))
-            last = F.least(own - size, start + min(i, longer + behind))
-            places = F.when((length >= 0) & (first <= last), F.sequence(first, last))
-            texts = F.transform(places, partial(_substring, form, size))
-            found.append(F.transform(F.coalesce(texts, F.array().cast("array<string>")), partial(_part, length, i)))
-    return F.array_distinct(F.flatten(F.array(*found)))
+
+def _at_distance(asked: DataFrame, films: DataFrame, mistakes: int) -> DataFrame:
+    """``asked, form``: pairs of ``asked`` and ``films`` (each ``form``) that are at most ``mistakes`` apart."""
+    if mistakes == 0:
+        return asked.join(films, "form").select(F.col("form").alias("asked"), "form")
+    layouts = _layouts(mistakes)
+    still = [(longer, kept) for longer, kept in layouts if longer == 0 and all(s == 0 for _, s in kept)]
+    typed = _with_key(asked, layouts, mistakes).withColumnRenamed("form", "asked")
+    # The keys are many times larger than the titles that they come from: too large to broadcast.
+    pairs = typed.join(_with_key(films, still, mistakes).hint("merge"), "key")
+    return pairs.where(F.levenshtein("asked", "form", mistakes) >= 0).select("asked", "form").distinct()
 
 
 def match_titles(typed: DataFrame, movies: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -75,18 +74,17 @@ def match_titles(typed: DataFrame, movies: DataFrame, max_distance: int = 2) ->
     letter case and surrounding white space aside. All films at the smallest distance are listed if it
     is at most ``max_distance``; other texts, and NULL, have no row. Repeated rows change nothing.
     """
+    checkpoint_root(typed.sparkSession)
     asked = typed.where("title is not null").select(F.col("title").alias("typed_title"), title_form("title").alias("asked")).distinct()
     films = movies.where("title is not null").select("movieId", "title", title_form("title").alias("form")).distinct()
-    left = asked.select("asked").distinct().select("asked", F.explode(typed_parts(F.col("asked"), max_distance)).alias("part"))
-    right = films.select("form").distinct().select("form", F.explode(catalogue_parts(F.col("form"), max_distance)).alias("part"))
-    near = (
-        left.join(right, "part")
-        .select("asked", "form", F.levenshtein("asked", "form", max_distance).alias("distance"))
-        .where("distance >= 0")
-        .groupBy("asked", "distance")
-        .agg(F.collect_set("form").alias("forms"))
-        .groupBy("asked")
-        .agg(F.min_by(F.struct("distance", "forms"), "distance").alias("best"))
-        .select("asked", "best.distance", F.explode("best.forms").alias("form"))
-    )
+    # A fixed number of tasks: titles are small before their keys are made, and would end up in one task.
+    tasks = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = films.select("form").repartition(tasks, "form").distinct()
+    left = asked.select(F.col("asked").alias("form")).repartition(tasks, "form").distinct()
+    found = []
+    for mistakes in range(max_distance + 1):
+        near = _at_distance(left, forms, mistakes).checkpoint()
+        found.append(near.withColumn("distance", F.lit(mistakes)))
+        left = left.join(near.select(F.col("asked").alias("form")).hint("merge"), "form", "left_anti")
+    near = reduce(DataFrame.unionByName, found)
     return near.join(asked, "asked").join(films, "form").select("typed_title", "movieId", "title", "distance")
