@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from reelbeat.operators import titles
+from pyspark.sql import functions as F
+
+from reelbeat.operators import similarity, titles
 
 
 def plan_of(df) -> str:
@@ -14,3 +16,10 @@ def test_title_keys_are_not_broadcast(spark):
     near = titles._at_distance(forms, forms, 2)
     assert "BroadcastHashJoin" not in plan_of(near)
     assert {tuple(r) for r in near.collect()} == {(f.form, f.form) for f in forms.collect()}
+
+
+def test_tracks_pass_on_only_their_nearest_candidates(spark):
+    point = F.struct(F.col("id").alias("key"), *[(F.col("id") / 100).alias(c) for c in similarity.TRACK_SPACE])
+    points = spark.range(17).agg(F.collect_list(point).alias("near")).select("near", F.col("near")[8].alias("own"))
+    found = points.select(similarity._nearest("own", "near", 5).alias("best")).first().best
+    assert [o.key for o in found][:2] in ([7, 9], [9, 7]) and {o.key for o in found[:4]} == {6, 7, 9, 10} and len(found) == 5
