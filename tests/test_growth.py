@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from reelbeat.operators import similarity, titles
@@ -23,3 +25,23 @@ def test_tracks_pass_on_only_their_nearest_candidates(spark):
     points = spark.range(17).agg(F.collect_list(point).alias("near")).select("near", F.col("near")[8].alias("own"))
     found = points.select(similarity._nearest("own", "near", 5).alias("best")).first().best
     assert [o.key for o in found][:2] in ([7, 9], [9, 7]) and {o.key for o in found[:4]} == {6, 7, 9, 10} and len(found) == 5
+
+
+def test_tied_genre_mixes_pass_on_few_films():
+    """Users whose profile fits thousands of mixes equally well pass on little more than the films they get."""
+    draw, n, users, mixes = np.random.default_rng(3), 5, 40, 3000
+    mix_of = np.append(np.arange(mixes), draw.integers(0, mixes, 9000))  # films in id order
+    films = [np.flatnonzero(mix_of == m) for m in range(mixes)]
+    firsts = np.full((mixes, n), len(mix_of))
+    for m, ids in enumerate(films):
+        firsts[m, : len(ids[:n])] = ids[:n]
+    scores = draw.integers(0, 3, (users, mixes)) / 2.0
+    scores[:5, 4:] = 0
+    seen = {(u, int(f)) for u in range(users) for f in [*range(4), *draw.integers(0, 60, 30), *films[7]]}
+    places = np.array(sorted((u, mix_of[f], int(np.searchsorted(films[mix_of[f]], f))) for u, f in seen)).T
+    found = similarity.best_places(scores, tuple(places), np.array([len(f) for f in films]), firsts, n)
+    assert len(found[0]) <= 2 * n * users
+    for u in range(users):
+        got = sorted((-s, int(films[m][p])) for w, m, p, s in zip(*found, strict=True) if w == u)
+        best = sorted((-scores[u, m], f) for f, m in enumerate(mix_of.tolist()) if (u, f) not in seen)
+        assert got[:n] == best[:n]
