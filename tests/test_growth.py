@@ -6,7 +6,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from reelbeat.operators import similarity, titles
+from reelbeat.operators import models, similarity, titles
 
 
 def plan_of(df) -> str:
@@ -45,3 +45,19 @@ def test_tied_genre_mixes_pass_on_few_films():
         got = sorted((-s, int(films[m][p])) for w, m, p, s in zip(*found, strict=True) if w == u)
         best = sorted((-scores[u, m], f) for f, m in enumerate(mix_of.tolist()) if (u, f) not in seen)
         assert got[:n] == best[:n]
+
+
+def test_users_are_scored_with_few_films_beyond_their_best(spark, monkeypatch):
+    """Each user gets the best unseen films of all slices, and tasks pass on no more than ``n`` per user and slice."""
+    draw, n, slices = np.random.default_rng(5), 4, 3
+    monkeypatch.setattr(models, "FILMS_IN_A_SLICE", 45)
+    monkeypatch.setattr(models, "FILMS_AT_A_TIME", 16)
+    users, films = draw.random((30, 3)), draw.random((100, 3)) * draw.random((100, 1))
+    seen = {(u, int(f)) for u in range(30) for f in draw.integers(0, 100, 40)} | {(0, f) for f in range(98)}
+    factors = [spark.createDataFrame(list(enumerate(x.tolist())), "id int, features array<float>") for x in (users, films)]
+    found = models.best_unseen_films(*factors, spark.createDataFrame(list(seen), "user int, item int"), n).collect()
+    assert len(found) <= n * slices * len(users)
+    for u in range(30):
+        got = sorted(((r.predicted_rating, r.item) for r in found if r.user == u), reverse=True)[:n]
+        best = sorted(((float(users[u] @ films[f]), f) for f in range(100) if (u, f) not in seen), reverse=True)[:n]
+        assert [f for _, f in got] == [f for _, f in best] and np.allclose([s for s, _ in got], [s for s, _ in best])
