@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# A finite decimal number: optional sign, digits with an optional fraction, or a bare fraction; white space around it.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # A final "(dddd)" in a title, with only spaces allowed after the closing parenthesis.
 TITLE_YEAR_PATTERN = r"\((\d{4})\) *$"
 # Wall-clock timestamps as the rating and tag tables write them.
-CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 EPOCH_PATTERN = r"^\d+$"
 # The last whole second that a timestamp can hold.
 LAST_SECOND = 9_223_372_036_854
@@ -41,7 +41,7 @@ def rating_value(c: Column | str = "rating") -> Column:
     Out-of-range numbers such as ``10`` keep their value; callers that need the 0.5 to 5.0 scale
     filter on it.
     """
-    text = strip_space(c)
+    text = _col(c)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
@@ -62,7 +62,7 @@ def event_time(c: Column | str = "timestamp") -> Column:
     seconds written as digits only. The result does not depend on the session time zone.
     """
     text = _col(c)
-    clock = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    clock = F.concat(text, F.lit("Z")).try_cast("timestamp")
     seconds = text.try_cast("long")
     epoch = F.timestamp_seconds(F.when(seconds <= LAST_SECOND, seconds))
     return (
