@@ -218,22 +218,20 @@ def _film_genres(movies: DataFrame) -> DataFrame:
 def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: rating rows, distinct users, distinct films and mean value.
 
-    Rows are reduced per (film, user) before the catalogue join so that the join and the
-    distinct-user count see one row per pair instead of one per rating.
+    Rows are summed per film before the catalogue join; only the distinct (film, user) pairs, without
+    their ratings, are spread over the genres to count users.
     """
-    pairs = (
-        with_value(ratings)
-        .where(F.col("value").isNotNull())
-        .groupBy("movieId", "userId")
-        .agg(F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n"))
-    )
-    joined = pairs.join(_film_genres(movies), "movieId")
-    return joined.groupBy("genre").agg(
+    valued = with_value(ratings).where(F.col("value").isNotNull())
+    genres = _film_genres(movies)
+    films = valued.groupBy("movieId").agg(F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n"))
+    totals = films.join(genres, "movieId").groupBy("genre").agg(
         F.sum("n").alias("ratings"),
-        F.countDistinct("userId").alias("users"),
         F.countDistinct("movieId").alias("films"),
         (F.sum("value_sum") / F.sum("n")).alias("avg_rating"),
     )
+    audience = valued.select("movieId", "userId").join(genres, "movieId").select("genre", "userId").distinct()
+    users = audience.groupBy("genre").agg(F.count("userId").alias("users"))
+    return totals.join(users, "genre").select("genre", "ratings", "users", "films", "avg_rating")
 
 
 def genre_year_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
