@@ -25,10 +25,19 @@ from reelbeat.tables import load
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
 # Runs of letters of any alphabet.
 WORD = re.compile(rf"[^\W\d_{re.escape(NUMBER_SIGNS)}]+")
+# The same and number signs, which are rare: many times faster, as no character is looked up among the signs.
+WORD_OR_SIGN = re.compile(r"[^\W\d_]+")
 RUNS = (4, 3, 2, 1)
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    text = text.lower()
+    found = WORD_OR_SIGN.findall(text)
+    return found if "".join(found).isalpha() else WORD.findall(text)
+
+
 def runs(word: str, length: int) -> list[str]:
     """The character runs of a word with a space at either end; ``length`` 1 has letters only."""
     padded = f" {word} " if length > 1 else word
@@ -55,7 +64,7 @@ class LanguageModel:
     def predict(self, texts: list[str], table: WordTable) -> dict[str, object]:
         """``lang_pred`` and ``score`` (the share of belief in it) of each text."""
         table.trim()
-        ids = [table.ids(WORD.findall(t.lower())) for t in texts]
+        ids = [table.ids(words_of(t)) for t in texts]
         rows = table.rows()
         best, score = [], []
         for i in ids:
@@ -105,7 +114,7 @@ def fit_language(documents: DataFrame, per_language: int = 1_500, most_words: in
             for lang, texts in batch.groupby("lang")["text"]:
                 seen: Counter = Counter()
                 for text in texts.dropna():
-                    seen.update(WORD.findall(text.lower()))
+                    seen.update(words_of(text))
                 yield pd.DataFrame({"lang": lang, "word": list(seen), "n": list(seen.values())})
 
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

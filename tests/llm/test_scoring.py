@@ -110,3 +110,8 @@ def test_toxicity_is_calibrated_on_all_segments(spark, monkeypatch):
 
 def test_number_signs_are_no_letters():
     assert language.WORD.findall("½ ² Ⅷ 12 x² naïve 日本 ١٢ _a") == ["x", "naïve", "日本", "a"]
+
+
+def test_words_of_texts_with_and_without_number_signs():
+    for text in ("½ ² Ⅷ 12 x² naïve 日本 ١٢ _a", "Plain words, 3 of them_here", "ab½cd", ""):
+        assert language.words_of(text) == language.WORD.findall(text.lower())
