@@ -6,7 +6,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from reelbeat.operators import models, similarity, titles
+from reelbeat.operators import models, similarity, tags, titles
 
 
 def plan_of(df) -> str:
@@ -61,3 +61,10 @@ def test_users_are_scored_with_few_films_beyond_their_best(spark, monkeypatch):
         got = sorted(((r.predicted_rating, r.item) for r in found if r.user == u), reverse=True)[:n]
         best = sorted(((float(users[u] @ films[f]), f) for f in range(100) if (u, f) not in seen), reverse=True)[:n]
         assert [f for _, f in got] == [f for _, f in best] and np.allclose([s for s, _ in got], [s for s, _ in best])
+
+
+def test_tag_pairs_are_dealt_out_before_they_are_counted(spark):
+    used = spark.createDataFrame([("1", "7", t) for t in ("a", "b ", "B", "c")], "userId string, movieId string, tag string")
+    pairs = tags.tag_cooccurrence(used)
+    assert plan_of(pairs).index("HashAggregate") < plan_of(pairs).index("REPARTITION_BY_COL")
+    assert {tuple(r) for r in pairs.collect()} == {("a", "b", 1), ("a", "c", 1), ("b", "c", 1)}
