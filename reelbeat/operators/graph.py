@@ -96,6 +96,15 @@ def _shared_tracks(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _received(links: DataFrame, state: DataFrame) -> DataFrame:
+    """``artist, received``: what each partner passes on of the influence they have ``now``.
+
+    The join is merged: broadcast in each of some 40 steps, the artists would all pass through Spark's driver.
+    """
+    givers = state.select(F.col("artist").alias("partner"), "now").hint("merge")
+    return links.join(givers, "partner").select("artist", (F.col("share") * F.col("now")).alias("received"))
+
+
 def artist_influence(tracks: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Standing of each artist in the collaboration network: ``artist, influence, partners``.
 
@@ -127,9 +136,7 @@ def artist_influence(tracks: DataFrame, passed_on: float = 0.85, tolerance: floa
     for step in range(math.ceil(math.log(tolerance / 2) / math.log(shrink))):
         if step:
             aim = 1 / (1 - passed_on**2 * aim / (2 if step == 1 else 4))
-        given = links.join(state.select(F.col("artist").alias("partner"), "now"), "partner").select(
-            "artist", (F.col("share") * F.col("now")).alias("received")
-        )
+        given = _received(links, state)
         both = state.unionByName(given, allowMissingColumns=True).groupBy("artist").agg(
             F.coalesce(F.sum("received"), F.lit(0.0)).alias("received"), F.max("now").alias("now"), F.max("before").alias("before")
         )

@@ -6,7 +6,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from reelbeat.operators import models, similarity, tags, titles
+from reelbeat.operators import graph, models, similarity, tags, titles
 
 
 def plan_of(df) -> str:
@@ -68,3 +68,10 @@ def test_tag_pairs_are_dealt_out_before_they_are_counted(spark):
     pairs = tags.tag_cooccurrence(used)
     assert plan_of(pairs).index("HashAggregate") < plan_of(pairs).index("REPARTITION_BY_COL")
     assert {tuple(r) for r in pairs.collect()} == {("a", "b", 1), ("a", "c", 1), ("b", "c", 1)}
+
+
+def test_influence_is_not_broadcast(spark):
+    links = spark.createDataFrame([("a", "b", 0.5)], "artist string, partner string, share double")
+    state = spark.createDataFrame([("b", 0.5, 0.0)], "artist string, now double, before double")
+    given = graph._received(links, state)
+    assert "BroadcastHashJoin" not in plan_of(given) and [tuple(r) for r in given.collect()] == [("a", 0.25)]
