@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,16 @@ def test_influence_is_not_broadcast(spark):
     state = spark.createDataFrame([("b", 0.5, 0.0)], "artist string, now double, before double")
     given = graph._received(links, state)
     assert "BroadcastHashJoin" not in plan_of(given) and [tuple(r) for r in given.collect()] == [("a", 0.25)]
+
+
+def test_similar_films_are_found_block_by_block(spark, monkeypatch):
+    # Made up: films with every pair of nine genres, some of them twice.
+    lists = [f"g{a}|g{b}" for a in range(9) for b in range(9)]
+    films = spark.createDataFrame([(str(i), g) for i, g in enumerate(lists)], "movieId string, genres string")
+    whole = {tuple(r) for r in similarity.similar_films_by_genre(films).collect()}
+    monkeypatch.setattr(similarity, "MIXES_IN_A_BLOCK", 7)
+    assert {tuple(r) for r in similarity.similar_films_by_genre(films).collect()} == whole and len(whole) == 5 * len(lists)
+    genres = np.array([g for i in range(50) for g in ("g", f"g{i}")], object)
+    block = np.arange(50), np.full(50, 2), genres
+    row = pd.DataFrame([dict(enumerate([*block, block[0], block[0], *block[1:]]))])
+    assert len(next(similarity.nearest_mixes(iter([row]), 6))) == 50 * 6
