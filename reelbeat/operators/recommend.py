@@ -14,12 +14,11 @@ small map inside a scalar subquery instead of a join on the low-cardinality genr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbeat.functions import distinct_genres, genre_list, in_star_range, rating_value
 from reelbeat.functions.sql_text import RATING_VALUE
-from reelbeat.operators.catalogue import genre_counts
 
 
 def resolve_favourites(favourites: DataFrame, movies: DataFrame) -> DataFrame:
@@ -142,31 +141,33 @@ def recommend(
     return ordered.select("recommendation", "title", "genres", "avg_rating")
 
 
+def with_total(genres: str) -> F.Column:
+    """A genre list with a NULL at its end, under which sums per genre also give the sum over all films."""
+    return F.concat(genres, F.array(F.lit(None).cast("string")))
+
+
 def user_taste_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every user's genre profile from their own ratings: ``userId, genre, weight`` (> 0).
 
     Used rows have a user, a value from 0.5 to 5.0 and a catalogued film with genres;
-    weight(u, g) = sum of value * c(m, g) / sum of value over the user's used rows. Values
-    are summed per (user, film) before the film genre counts are joined.
+    weight(u, g) = sum of value * c(m, g) / sum of value over the user's used rows. Each row is
+    counted once for every listed genre and once, without a genre, for the user's total.
     """
-    pairs = (
+    genres = movies.where(F.col("genres").isNotNull()).select("movieId", genre_list("genres").alias("genres"))
+    used = (
         ratings.select("userId", "movieId", rating_value("rating").alias("value"))
         .where(F.col("userId").isNotNull() & in_star_range(F.col("value")))
-        .groupBy("userId", "movieId")
-        .agg(F.sum("value").alias("value_sum"))
+        .join(genres, "movieId")
     )
-    counts = genre_counts(movies)
-    used = pairs.join(movies.where(F.col("genres").isNotNull()).select("movieId"), "movieId")
-    totals = used.groupBy("userId").agg(F.sum("value_sum").alias("total"))
-    weighted = (
-        used.join(counts, "movieId")
+    sums = (
+        used.select("userId", "value", F.explode(with_total("genres")).alias("genre"))
         .groupBy("userId", "genre")
-        .agg(F.sum(F.col("value_sum") * F.col("count")).alias("w"))
+        .agg(F.sum("value").alias("w"))
     )
+    total = F.max(F.when(F.col("genre").isNull(), F.col("w"))).over(Window.partitionBy("userId"))
     return (
-        weighted.join(totals, "userId")
-        .select("userId", "genre", (F.col("w") / F.col("total")).alias("weight"))
-        .where(F.col("weight") > 0)
+        sums.select("userId", "genre", (F.col("w") / total).alias("weight"))
+        .where(F.col("genre").isNotNull() & (F.col("weight") > 0))
     )
 
 

@@ -7,7 +7,8 @@ import pandas as pd
 
 from pyspark.sql import functions as F
 
-from reelbeat.operators import graph, models, similarity, tags, titles
+from reelbeat import tables
+from reelbeat.operators import graph, models, recommend, similarity, tags, titles
 
 
 def plan_of(df) -> str:
@@ -89,3 +90,7 @@ def test_similar_films_are_found_block_by_block(spark, monkeypatch):
     block = np.arange(50), np.full(50, 2), genres
     row = pd.DataFrame([dict(enumerate([*block, block[0], block[0], *block[1:]]))])
     assert len(next(similarity.nearest_mixes(iter([row]), 6))) == 50 * 6
+
+
+def test_taste_profiles_meet_the_catalogue_once(spark, odd):
+    assert plan_of(recommend.user_taste_profiles(tables.ratings(spark, odd), tables.movies(spark, odd))).count("Join ") == 1
