@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from reelbeat import tables
-from reelbeat.operators import graph, models, recommend, similarity, tags, titles
+from reelbeat.operators import audience, graph, models, recommend, similarity, tags, titles
 
 
 def plan_of(df) -> str:
@@ -94,3 +94,8 @@ def test_similar_films_are_found_block_by_block(spark, monkeypatch):
 
 def test_taste_profiles_meet_the_catalogue_once(spark, odd):
     assert plan_of(recommend.user_taste_profiles(tables.ratings(spark, odd), tables.movies(spark, odd))).count("Join ") == 1
+
+
+def test_genre_drift_deals_out_ratings_once(spark, odd):
+    plan = plan_of(audience.user_genre_drift(tables.ratings(spark, odd), tables.movies(spark, odd)))
+    assert plan.count("Join ") == 1 and plan.count("Exchange hashpartitioning(userId") == 1
