@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelbeat.functions import event_time, rating_value, tag_form, utc_date
 from reelbeat.operators.ratings import latest_per_pair, qualifying_ratings
-from reelbeat.operators.sessions import SESSION_GAP_MINUTES, join_sessions, with_sessions
+from reelbeat.operators.sessions import SESSION_GAP_MINUTES, join_sessions, session_parts
 from reelbeat.sources.track_lines import loaded_tracks, parse_track_lines, rejected_lines
 from reelbeat.streaming import changelog
 from reelbeat.session import checkpoint_root
@@ -156,7 +156,7 @@ def user_sessions_stream(
 ) -> StreamingQuery:
     """Sessions of rating and tagging, from both streams together, however late events arrive.
 
-    Each micro-batch writes the sessions that its own events form, one row per film; the reader joins
+    Each micro-batch writes the sessions that its own events form, day by day; the reader joins
     those that belong together. Old sessions are never held in memory or rewritten, so a late event
     costs no more than another one.
     """
@@ -166,14 +166,7 @@ def user_sessions_stream(
         return timed.where(F.col("userId").isNotNull() & F.col("t").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parts = (
-            with_sessions(batch, gap_minutes)
-            .groupBy("userId", "session", "movieId")
-            .agg(F.max("secs").alias("last"), F.sum("rated").alias("ratings"), F.sum(1 - F.col("rated")).alias("tags"))
-        )
-        changelog.write_batch(parts, results, batch_id)
-        batch.unpersist()
+        changelog.write_batch(session_parts(batch, gap_minutes), results, batch_id)
 
     return _start(events(ratings, 1).unionByName(events(tags, 0)), checkpoint, handle, trigger, mode="append")
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from reelbeat import tables
-from reelbeat.operators import audience, graph, models, recommend, similarity, tags, titles
+from reelbeat.operators import audience, graph, models, recommend, sessions, similarity, tags, titles
 
 
 def plan_of(df) -> str:
@@ -99,3 +99,9 @@ def test_taste_profiles_meet_the_catalogue_once(spark, odd):
 def test_genre_drift_deals_out_ratings_once(spark, odd):
     plan = plan_of(audience.user_genre_drift(tables.ratings(spark, odd), tables.movies(spark, odd)))
     assert plan.count("Join ") == 1 and plan.count("Exchange hashpartitioning(userId") == 1
+
+
+def test_sessions_of_a_day_are_one_row_each(spark):
+    events = spark.sql("select 'u' as userId, string(id) as movieId, timestamp_seconds(id * 60) as t, 1 as rated from range(20)")
+    parts = sessions.session_parts(events).collect()
+    assert [(p.session, p.last, p.ratings, p.tags, len(p.films)) for p in parts] == [(0, 19 * 60, 20, 0, 20)]
