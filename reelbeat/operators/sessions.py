@@ -59,52 +59,12 @@ def join_sessions(parts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> D
     )
 
 
-def with_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """``events`` (``userId``, ``t`` and others, neither NULL) with ``secs`` and ``session``.
-
-    ``secs`` is the event's time and ``session`` the time its session started, in epoch seconds. A
-    session continues while each next event's time is at most ``gap_minutes`` after the previous one's.
-    """
-    gap = gap_minutes * 60
-    rows = events.withColumn("secs", F.unix_seconds("t")).withColumn("day", utc_date("t"))
-    in_day = Window.partitionBy("userId", "day").orderBy("secs")
-    rows = rows.withColumn("prev", F.lag("secs").over(in_day))
-
-    days = rows.groupBy("userId", "day").agg(F.max("secs").alias("day_last"))
-    by_day = Window.partitionBy("userId").orderBy("day")
-    days = days.withColumn("prev_day_last", F.lag("day_last").over(by_day))
-
-    starts = rows.join(days.select("userId", "day", "prev_day_last"), ["userId", "day"])
-    starts = starts.withColumn(
-        "is_start",
-        F.coalesce(F.col("secs") - F.coalesce("prev", "prev_day_last") > gap, F.lit(True)),
-    )
-    # Rows of one second share their frame, in whatever order they come.
-    # Session start of a row: the latest start at or before it, within the day when there is
-    # one, else the last start of an earlier day (carried by a per-user window over days).
-    running = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("day_start", F.max(F.when(F.col("is_start"), F.col("secs"))).over(running))
-    day_starts = starts.groupBy("userId", "day").agg(F.max(F.when(F.col("is_start"), F.col("secs"))).alias("last_start"))
-    carried = day_starts.withColumn(
-        "carried",
-        F.max("last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("userId", "day", "carried")
-    return starts.join(carried, ["userId", "day"]).select(
-        *events.columns, "secs", F.coalesce("day_start", "carried").alias("session")
-    )
-
-
 def rating_sessions(ratings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """One row per session: ``userId, session_start, session_end, ratings, films``.
 
     Rows need a user and a time; ``films`` counts distinct non-NULL films.
     """
-    rows = ratings.select("userId", "movieId", event_time("timestamp").alias("t")).where(
+    rows = ratings.select("userId", "movieId", event_time("timestamp").alias("t"), F.lit(1).alias("rated")).where(
         F.col("userId").isNotNull() & F.col("t").isNotNull()
     )
-    return with_sessions(rows, gap_minutes).groupBy("userId", "session").agg(
-        F.timestamp_seconds(F.min("secs")).alias("session_start"),
-        F.timestamp_seconds(F.max("secs")).alias("session_end"),
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("movieId").alias("films"),
-    ).drop("session")
+    return join_sessions(session_parts(rows, gap_minutes), gap_minutes).drop("tags")

@@ -105,3 +105,7 @@ def test_sessions_of_a_day_are_one_row_each(spark):
     events = spark.sql("select 'u' as userId, string(id) as movieId, timestamp_seconds(id * 60) as t, 1 as rated from range(20)")
     parts = sessions.session_parts(events).collect()
     assert [(p.session, p.last, p.ratings, p.tags, len(p.films)) for p in parts] == [(0, 19 * 60, 20, 0, 20)]
+
+
+def test_sessions_need_no_join(spark, odd):
+    assert "Join" not in plan_of(sessions.rating_sessions(tables.ratings(spark, odd)))
