@@ -1,6 +1,6 @@
 """Approximate and histogram-based summaries that stay cheap at any data size.
 
-- Distinct users per film use HyperLogLog++ (``approx_count_distinct``): fixed-size state per
+- Distinct users per film use HyperLogLog sketches (``hll_sketch_agg``): bounded state per
   film, merged map-side, so even a film with a third of all ratings costs one small sketch.
 - Rating quantiles per genre come from a value histogram: ratings are counted per
   (film, value), joined to the genres, counted per (genre, value), and the quantile is read off
@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,15 @@ DISTINCT_RSD = 0.01
 
 
 def distinct_users_per_film(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL users per non-NULL film id: ``movieId, users``."""
+    """Estimated distinct non-NULL users per non-NULL film id: ``movieId, users``.
+
+    A film's sketch starts as a short list of users, so a film with few of them costs few bytes.
+    """
+    precision = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         ratings.where(F.col("movieId").isNotNull())
         .groupBy("movieId")
-        .agg(F.approx_count_distinct("userId", rsd).alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", precision)).alias("users"))
     )
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from reelbeat import tables
-from reelbeat.operators import audience, graph, models, recommend, sessions, similarity, tags, titles
+from reelbeat.operators import audience, graph, models, recommend, sessions, similarity, sketches, tags, titles
 
 
 def plan_of(df) -> str:
@@ -109,3 +109,9 @@ def test_sessions_of_a_day_are_one_row_each(spark):
 
 def test_sessions_need_no_join(spark, odd):
     assert "Join" not in plan_of(sessions.rating_sessions(tables.ratings(spark, odd)))
+
+
+def test_sketches_of_films_with_few_users_are_small(spark):
+    rated = spark.createDataFrame([("1", "7"), ("2", "7"), ("2", "7"), (None, "8")], "userId string, movieId string")
+    users = sketches.distinct_users_per_film(rated)
+    assert {tuple(r) for r in users.collect()} == {("7", 2), ("8", 0)} and "hll_sketch_agg" in plan_of(users)
